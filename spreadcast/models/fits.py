@@ -15,7 +15,10 @@ MODEL_COLUMNS = ["model", "n", "intercept", "slope", "coef_2", "status"]
 
 def _complete(fit: DataFrame, key: str, keys: DataFrame | None, model: str) -> DataFrame:
     """Name the key column and add a 'too_few_rows' row for keys with no points."""
-    fit = fit.withColumnRenamed(KEY, key)
+    if key is None:
+        fit = fit.drop(KEY)
+    else:
+        fit = fit.withColumnRenamed(KEY, key)
     if "coef_2" not in fit.columns:
         fit = fit.withColumn("coef_2", F.lit(None).cast("double"))
     if "iterations" not in fit.columns:
@@ -28,14 +31,15 @@ def _complete(fit: DataFrame, key: str, keys: DataFrame | None, model: str) -> D
             F.coalesce(F.col("status"), F.lit("too_few_rows")).alias("status"),
             "iterations",
         )
-    return fit.select(key, F.lit(model).alias("model"), "n", "intercept", "slope", "coef_2", "status", "iterations")
+    head = [key] if key else []
+    return fit.select(*head, F.lit(model).alias("model"), "n", "intercept", "slope", "coef_2", "status", "iterations")
 
 
 def linear_models(points: DataFrame, key: str, x: str, y: str, keys: DataFrame | None = None,
                   reg: float = REG_PARAM, mix: float = ELASTIC_NET_MIX) -> DataFrame:
     """Elastic-net line of ``y`` on ``x`` per key."""
     fit = fit_line(point_stats(points, key, x, y), reg, mix)
-    return _complete(fit.withColumnRenamed("slope", "slope"), key, keys, "linear")
+    return _complete(fit, key, keys, "linear")
 
 
 def quadratic_models(points: DataFrame, key: str, x: str, y: str, keys: DataFrame | None = None,

@@ -72,12 +72,12 @@ def valid_statuses_parsed(statuses: DataFrame) -> DataFrame:
 
 
 def earliest_copy_key() -> Column:
-    """Ordering that picks one copy of a status: earliest fetch, then smallest date, then text."""
-    return F.struct(
-        F.col("fetched_at"),
-        F.col("created_at").isNull(), F.col("created_at"),
-        F.col("text").isNull(), F.col("text"),
-    )
+    """Ordering that picks one copy of a status: earliest fetch, then smallest date,
+    then text; remaining ties go to the smallest parent and user id (nulls last)."""
+    parts = []
+    for c in ("created_at", "text", "parent_id", "user_id"):
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.struct(F.col("fetched_at"), *parts)
 
 
 def normalize_statuses(statuses: DataFrame) -> DataFrame:
