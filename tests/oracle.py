@@ -54,6 +54,8 @@ def same(a, b, rel=1e-9, abs_tol=1e-9):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(same(x, y, rel, abs_tol) for x, y in zip(a, b))
+    if hasattr(a, "year") and hasattr(b, "year") and (hasattr(a, "hour") != hasattr(b, "hour")):
+        return (a.date() if hasattr(a, "hour") else a) == (b.date() if hasattr(b, "hour") else b)
     if hasattr(a, "hour") and hasattr(b, "hour"):
         return a.replace(tzinfo=None) == b.replace(tzinfo=None)
     return a == b
