@@ -64,3 +64,25 @@ def number_by_second(df: DataFrame, key: str, second: str, ties: list, name: str
     rows = df.join(offsets, [key, second])
     tie_rank = F.row_number().over(Window.partitionBy(key, second).orderBy(*ties))
     return rows.withColumn("_tie_rank", tie_rank).withColumn(name, F.col("_before") + F.col("_tie_rank"))
+
+
+def running_max_by_second(df: DataFrame, key: str, second: str, ties: list, value: str,
+                          name: str = "running_max") -> DataFrame:
+    """Add ``name`` = the largest ``value`` of this and all earlier rows of ``key``.
+
+    Same bounded plan as :func:`number_by_second`: maxima per second, their
+    running maxima over hours and over seconds within an hour, then a running
+    maximum among the rows of one second.
+    """
+    per_second = df.groupBy(key, second).agg(F.max(value).alias("_m"))
+    per_second = per_second.withColumn("_hour", F.floor(F.col(second) / F.lit(_HOUR)))
+    per_hour = per_second.groupBy(key, "_hour").agg(F.max("_m").alias("_hm"))
+    hours_before = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    per_hour = per_hour.select(key, "_hour", F.max("_hm").over(hours_before).alias("_hour_prior"))
+    seconds_before = Window.partitionBy(key, "_hour").orderBy(second).rowsBetween(Window.unboundedPreceding, -1)
+    per_second = per_second.withColumn("_sec_prior", F.max("_m").over(seconds_before))
+    offsets = per_second.join(per_hour, [key, "_hour"]).select(
+        key, second, F.greatest("_hour_prior", "_sec_prior").alias("_prior"))
+    rows = df.join(offsets, [key, second])
+    within = Window.partitionBy(key, second).orderBy(*ties).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn(name, F.greatest(F.col("_prior"), F.max(value).over(within))).drop("_prior")
