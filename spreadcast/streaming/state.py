@@ -61,33 +61,96 @@ def read_seen(spark: SparkSession, sink: str) -> DataFrame:
     return read_ledger(spark, sink, SEEN).groupBy("id").agg(F.min("first_fetched_at").alias("first_fetched_at"))
 
 
-def start_running_totals(statuses: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Per cascade: distinct events, largest id and latest first-copy fetch, updated every batch.
+EVENT_COPY = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("cascade_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()), T.StructField("created_at", T.StringType()),
+    T.StructField("text", T.StringType()), T.StructField("user_id", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+])
+
+
+def _copy_key():
+    return F.struct(
+        "fetched_at", F.col("created_at").isNull(), "created_at", F.col("text").isNull(), "text",
+        F.col("cascade_id").isNull(), "cascade_id", F.col("user_id").isNull(), "user_id",
+    )
 
-    Event ids are deduplicated in the keyed state store, so copies and replays
-    never raise a count; the per-cascade totals are a second keyed state.
+
+def start_running_totals(statuses: DataFrame, sink: str, checkpoint: str, available_now: bool = False):
+    """Two queries over the landed statuses, both resumable from ``checkpoint``.
+
+    ``live``: per cascade distinct events, largest id and latest fetch, kept in
+    the keyed state store (event ids deduplicated first) and emitted every
+    batch.  ``ledger``: each batch's earliest copy of every event; it settles
+    which cascade an event belongs to and its first fetch whatever order its
+    copies land in, and :func:`read_running_totals` compacts it exactly.
     """
-    events = stream_events(statuses).dropDuplicates(["event_id"])
-    totals = events.groupBy("cascade_id").agg(
+    events = _event_copies(statuses)
+    live = events.dropDuplicates(["event_id"]).groupBy("cascade_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("event_id").alias("max_id"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
-    return _writer(totals, sink, "totals", checkpoint, "update", available_now, "running-totals")
+    live_q = _writer(live, f"{sink}/live", "totals", f"{checkpoint}/live", "update", available_now, "running-totals")
 
+    return [live_q, _start_event_ledger(events, f"{sink}/events", f"{checkpoint}/events", available_now)]
 
-def read_running_totals(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest emitted totals of every cascade (counts only grow)."""
-    ledger = read_ledger(spark, sink, TOTALS)
+
+def _event_copies(statuses: DataFrame) -> DataFrame:
+    valid = valid_statuses_parsed(statuses).where(F.col("parent_id").isNotNull())
+    return valid.select(
+        F.col("id").alias("event_id"), F.col("parent_id").alias("cascade_id"), "fetched_at",
+        "created_at", "text", "user_id", "ts",
+    )
+
+
+def _start_event_ledger(events: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Append each batch's earliest copy of every event it holds."""
+    def per_batch(batch: DataFrame, epoch: int) -> None:
+        best = batch.groupBy("event_id").agg(F.min_by(F.struct(*EVENT_COPY.fieldNames()[1:]), _copy_key()).alias("c"))
+        write_batch(best.select("event_id", "c.*"), path, "events", epoch)
+
+    w = events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.queryName("event-ledger").start()
+
+
+def read_events_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """One row per event from its earliest-fetched copy over all batches."""
+    copies = read_ledger(spark, path, EVENT_COPY)
+    best = copies.groupBy("event_id").agg(F.min_by(F.struct(*EVENT_COPY.fieldNames()[1:]), _copy_key()).alias("c"))
+    return best.select("event_id", "c.*")
+
+
+def read_live_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest totals the live query emitted for every cascade."""
+    ledger = read_ledger(spark, f"{sink}/live", TOTALS)
     return ledger.groupBy("cascade_id").agg(
         F.max("n").alias("n"), F.max("max_id").alias("max_id"), F.max("last_fetched_at").alias("last_fetched_at"))
 
 
-def start_hourly_growth(statuses: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Reshares per cascade and UTC hour of reshare time, late events included."""
-    events = stream_events(statuses).dropDuplicates(["event_id"])
-    hourly = events.groupBy("cascade_id", F.window("ts", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n"))
+def read_running_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """Exact totals: every event counted once, in the cascade of its earliest copy."""
+    events = read_events_ledger(spark, f"{sink}/events")
+    return events.groupBy("cascade_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("event_id").alias("max_id"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+
+
+def start_hourly_growth(statuses: DataFrame, sink: str, checkpoint: str, available_now: bool = False):
+    """Reshares per cascade and UTC hour of reshare time, late events included.
+
+    ``live``: hourly windows counted in the keyed state store, no watermark, so
+    late events still update their hour.  ``ledger``: earliest copies of the
+    events, from which :func:`read_hourly_growth` gives exact final counts.
+    """
+    events = _event_copies(statuses)
+    hourly = events.dropDuplicates(["event_id"]).groupBy(
+        "cascade_id", F.window("ts", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n"))
     hourly = hourly.select("cascade_id", F.col("w.start").alias("window_start"), "n")
-    return _writer(hourly, sink, "hourly", checkpoint, "update", available_now, "hourly-growth")
+    live_q = _writer(hourly, f"{sink}/live", "hourly", f"{checkpoint}/live", "update", available_now, "hourly-growth")
+    return [live_q, _start_event_ledger(events, f"{sink}/events", f"{checkpoint}/events", available_now)]
 
 
 def read_hourly_growth(spark: SparkSession, sink: str) -> DataFrame:
@@ -96,7 +159,8 @@ def read_hourly_growth(spark: SparkSession, sink: str) -> DataFrame:
     The running total is a window over the per-hour table (one row per busy
     hour of a cascade), never over events.
     """
-    ledger = read_ledger(spark, sink, HOURLY)
-    final = ledger.groupBy("cascade_id", "window_start").agg(F.max("n").alias("n"))
+    events = read_events_ledger(spark, f"{sink}/events")
+    final = events.groupBy("cascade_id", F.date_trunc("hour", "ts").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n"))
     upto = Window.partitionBy("cascade_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
     return final.withColumn("cum_n", F.sum("n").over(upto))
