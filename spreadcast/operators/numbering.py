@@ -4,16 +4,17 @@ A plain ``row_number().over(Window.partitionBy(key).orderBy(...))`` sorts a
 whole group in one task, which fails when one cascade holds a large share of
 all rows.  Here the order is split on a whole-second column:
 
-1. rows are counted per ``(key, second)`` with map-side combining;
-2. the counts get their running totals in two bounded windows, over hours
-   within a key and over seconds within an hour;
+1. rows are counted per ``(key, second)``, combining map-side;
+2. the per-second counts get their running totals in a window over each key,
+   which holds at most one row per busy second of that key: its size is set
+   by the key's time span, never by how many rows the key has;
 3. each row joins its ``(key, second)`` offset and is ranked only among the
    rows of that one second.
 
 The per-row shuffle is hashed on ``(key, second)``, which spreads a hot
-cascade over as many tasks as it has busy seconds, and the window ranking the
-ties reuses that shuffle.  The offsets also carry the group's first and last
-second and its size, so curves need no second join for their bounds.
+cascade over as many tasks as it has busy seconds, and the window ranking
+the ties reuses that shuffle.  The offsets also carry the key's first and
+last second and its size, so curves need no second join for their bounds.
 """
 
 from __future__ import annotations
@@ -21,35 +22,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_HOUR = 3600
-
 
 def second_offsets(df: DataFrame, key: str, second: str) -> DataFrame:
     """Per ``(key, second)``: rows in it (``_k``), rows before it (``_before``),
     and the key's ``_first``/``_last`` second and size ``_total``."""
     per_second = df.groupBy(key, second).agg(F.count(F.lit(1)).alias("_k"))
-    per_second = per_second.withColumn("_hour", F.floor(F.col(second) / F.lit(_HOUR)))
-    per_hour = per_second.groupBy(key, "_hour").agg(
-        F.sum("_k").alias("_hk"), F.min(second).alias("_hmin"), F.max(second).alias("_hmax")
-    )
     by_key = Window.partitionBy(key)
-    hours_before = by_key.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    per_hour = per_hour.select(
-        key, "_hour",
-        F.coalesce(F.sum("_hk").over(hours_before), F.lit(0)).alias("_hour_before"),
-        F.min("_hmin").over(by_key).alias("_first"),
-        F.max("_hmax").over(by_key).alias("_last"),
-        F.sum("_hk").over(by_key).alias("_total"),
-    )
-    seconds_before = Window.partitionBy(key, "_hour").orderBy(second).rowsBetween(Window.unboundedPreceding, -1)
-    per_second = per_second.withColumn(
-        "_sec_before", F.coalesce(F.sum("_k").over(seconds_before), F.lit(0))
-    )
-    joined = per_second.join(per_hour, [key, "_hour"])
-    return joined.select(
+    earlier = by_key.orderBy(second).rowsBetween(Window.unboundedPreceding, -1)
+    return per_second.select(
         key, second, "_k",
-        (F.col("_hour_before") + F.col("_sec_before")).alias("_before"),
-        "_first", "_last", "_total",
+        F.coalesce(F.sum("_k").over(earlier), F.lit(0)).alias("_before"),
+        F.min(second).over(by_key).alias("_first"),
+        F.max(second).over(by_key).alias("_last"),
+        F.sum("_k").over(by_key).alias("_total"),
     )
 
 
@@ -57,7 +42,7 @@ def number_by_second(df: DataFrame, key: str, second: str, ties: list, name: str
     """Add ``name`` = 1-based position within ``key`` ordered by ``second`` then ``ties``.
 
     Rows must be unique in ``(key, second, *ties)``.  Also adds ``_first``,
-    ``_last`` and ``_total`` (the key's bounds and size) and ``_k`` (rows sharing
+    ``_last`` and ``_total`` (the key's bounds and size), ``_k`` (rows sharing
     the second) and ``_tie_rank`` (position among them).
     """
     offsets = second_offsets(df, key, second)
@@ -70,19 +55,13 @@ def running_max_by_second(df: DataFrame, key: str, second: str, ties: list, valu
                           name: str = "running_max") -> DataFrame:
     """Add ``name`` = the largest ``value`` of this and all earlier rows of ``key``.
 
-    Same bounded plan as :func:`number_by_second`: maxima per second, their
-    running maxima over hours and over seconds within an hour, then a running
-    maximum among the rows of one second.
+    Same plan as :func:`number_by_second`: maxima per second, their running
+    maximum over the seconds of a key, then a running maximum among the rows
+    of one second.
     """
     per_second = df.groupBy(key, second).agg(F.max(value).alias("_m"))
-    per_second = per_second.withColumn("_hour", F.floor(F.col(second) / F.lit(_HOUR)))
-    per_hour = per_second.groupBy(key, "_hour").agg(F.max("_m").alias("_hm"))
-    hours_before = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    per_hour = per_hour.select(key, "_hour", F.max("_hm").over(hours_before).alias("_hour_prior"))
-    seconds_before = Window.partitionBy(key, "_hour").orderBy(second).rowsBetween(Window.unboundedPreceding, -1)
-    per_second = per_second.withColumn("_sec_prior", F.max("_m").over(seconds_before))
-    offsets = per_second.join(per_hour, [key, "_hour"]).select(
-        key, second, F.greatest("_hour_prior", "_sec_prior").alias("_prior"))
+    earlier = Window.partitionBy(key).orderBy(second).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_second.select(key, second, F.max("_m").over(earlier).alias("_prior"))
     rows = df.join(offsets, [key, second])
     within = Window.partitionBy(key, second).orderBy(*ties).rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumn(name, F.greatest(F.col("_prior"), F.max(value).over(within))).drop("_prior")

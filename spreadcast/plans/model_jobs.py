@@ -10,9 +10,8 @@ from spreadcast.models import diagnostics as D
 from spreadcast.models.fits import global_model, linear_models, poisson_models, quadratic_models
 from spreadcast.models.scoring import is_finite, predict_expr, regression_metrics
 from spreadcast.models.stats import div
-from spreadcast.operators import curves as C
 from spreadcast.plans.backtest import fit_train_models, score_rows
-from spreadcast.plans.status_jobs import load_events
+from spreadcast.plans.status_jobs import labelled_curve
 
 KEY = "cascade_id"
 
@@ -22,9 +21,6 @@ FORECAST_HORIZONS = [86400, 259200, 604800, 2592000]
 SECONDS_PER_DAY = 86400.0
 
 
-def labelled_curve(spark: SparkSession, root: str) -> DataFrame:
-    events = load_events(spark, root)
-    return C.split_frame(events).select(KEY, "event_id", "seconds", "elapsed", "cum_count", "split")
 
 
 def _train(lab: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def top_cascades(spark, root):
 
 
 def approx_distinct_resharers(spark, root):
-    return M.approx_distinct_resharers(load_events(spark, root))
+    return M.approx_distinct_resharers(load_events(spark, root, materialize=False))
 
 
 def approx_delay_quantiles(spark, root):

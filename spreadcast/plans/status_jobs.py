@@ -16,15 +16,29 @@ from spreadcast.functions.times import day_number as day_number_of
 from spreadcast.functions.times import utc_text
 from spreadcast.operators import curves as C
 from spreadcast.operators import statuses as S
+from spreadcast.models.scoring import regression_metrics
 from spreadcast.plans.backtest import Backtest, backtest_table, run_backtest
 from spreadcast.runtime import work_path
 from spreadcast.sources.sinks import write_table
 from spreadcast.sources.tables import read_posts, read_statuses
 
 
-def load_events(spark: SparkSession, root: str) -> DataFrame:
-    """The typed events table derived from the raw statuses."""
-    return S.normalize_statuses(read_statuses(spark, root))
+def load_events(spark: SparkSession, root: str, materialize: bool = True) -> DataFrame:
+    """The typed events table derived from the raw statuses.
+
+    With ``materialize`` it is written once and read back, so jobs that use
+    the events in several branches scan that table instead of re-validating
+    and re-collapsing the raw statuses in each branch.
+    """
+    events = S.normalize_statuses(read_statuses(spark, root))
+    return write_table(events, work_path(spark, "events")) if materialize else events
+
+
+def labelled_curve(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled growth curve of every cascade, written once and read back."""
+    curve = C.split_frame(load_events(spark, root)).select(
+        "cascade_id", "event_id", "seconds", "elapsed", "cum_count", "split")
+    return write_table(curve, work_path(spark, "curve"))
 
 
 # ---- statuses -------------------------------------------------------------
@@ -74,25 +88,25 @@ def reshares_of_posts(spark, root):
 
 
 def late_arrivals(spark, root):
-    return S.late_arrivals(load_events(spark, root))
+    return S.late_arrivals(load_events(spark, root, materialize=False))
 
 
 # ---- per-event time renderings -------------------------------------------
 
 def format_capture_dates(spark, root):
-    return load_events(spark, root).select("event_id", utc_text(F.col("seconds")).alias("date"))
+    return load_events(spark, root, materialize=False).select("event_id", utc_text(F.col("seconds")).alias("date"))
 
 
 def epoch_seconds(spark, root):
-    return load_events(spark, root).select("event_id", "seconds")
+    return load_events(spark, root, materialize=False).select("event_id", "seconds")
 
 
 def day_numbers(spark, root):
-    return load_events(spark, root).select("event_id", day_number_of(F.col("seconds")).alias("day_number"))
+    return load_events(spark, root, materialize=False).select("event_id", day_number_of(F.col("seconds")).alias("day_number"))
 
 
 def capture_records_json(spark, root):
-    ev = load_events(spark, root)
+    ev = load_events(spark, root, materialize=False)
     return ev.select("event_id", capture_record(F.col("seconds"), F.col("event_id")).alias("record"))
 
 
@@ -111,7 +125,7 @@ def rebased_times(spark, root):
 
 
 def cascade_time_bounds(spark, root):
-    return C.cascade_time_bounds(load_events(spark, root))
+    return C.cascade_time_bounds(load_events(spark, root, materialize=False))
 
 
 def attach_time_bounds(spark, root):
@@ -119,7 +133,7 @@ def attach_time_bounds(spark, root):
 
 
 def split_cutoffs(spark, root):
-    return C.split_cutoffs(load_events(spark, root))
+    return C.split_cutoffs(load_events(spark, root, materialize=False))
 
 
 def split_assignment(spark, root):
@@ -168,32 +182,25 @@ def status_backtest(spark: SparkSession, root: str, which=("linear", "poisson"),
                     materialize: bool = True) -> StatusBacktest:
     """Events → labelled curve → models fitted on train rows → scored test rows.
 
-    With ``materialize`` the events, rejects and curve tables are written to a
-    fresh folder under the shared root and read back, so each is computed once.
+    The events and curve tables are written to a fresh folder under the shared
+    root and read back, so each is computed once.  With ``materialize`` the
+    rejects, models, scored rows and metrics are written there as well.
     """
     statuses = read_statuses(spark, root)
-    events = S.normalize_statuses(statuses)
-    curve = C.split_frame(events).select(
-        "cascade_id", "event_id", "seconds", "elapsed", "cum_count", "split"
-    )
+    base = work_path(spark, "backtest")
     if materialize:
-        base = work_path(spark, "backtest")
         write_table(S.rejected_statuses(statuses), f"{base}/rejects")
-        events = write_table(events, f"{base}/events")
-        curve = write_table(C.split_frame(events).select(
-            "cascade_id", "event_id", "seconds", "elapsed", "cum_count", "split"), f"{base}/curve")
+    events = write_table(S.normalize_statuses(statuses), f"{base}/events")
+    curve = write_table(C.split_frame(events).select(
+        "cascade_id", "event_id", "seconds", "elapsed", "cum_count", "split"), f"{base}/curve")
     counts = C.split_counts_of(curve)
     keys = counts.select("cascade_id")
     run = run_backtest(curve, "cascade_id", "elapsed", "cum_count", keys, which)
     if materialize:
-        run = Backtest(
-            write_table(run.models, f"{base}/models"),
-            write_table(run.scored, f"{base}/scored"),
-            run.metrics,
-        )
-        run = Backtest(run.models, run.scored, write_table(
-            __import__("spreadcast.models.scoring", fromlist=["x"]).regression_metrics(
-                run.scored, ["cascade_id", "model"]), f"{base}/metrics"))
+        models = write_table(run.models, f"{base}/models")
+        scored = write_table(run.scored, f"{base}/scored")
+        metrics = write_table(regression_metrics(scored, ["cascade_id", "model"]), f"{base}/metrics")
+        run = Backtest(models, scored, metrics)
     return StatusBacktest(events, curve, counts, run)
 
 
