@@ -45,3 +45,34 @@ def test_capture_record_is_valid_json_with_exact_id(spark):
     recs = [r[0] for r in df.select(capture_record(F.col("seconds"), F.col("id"))).collect()]
     assert recs[0] == '{"date":"2024-01-02 03:04:05","seconds":1704164645,"id":1742000000000000001}'
     assert [json.loads(x)["id"] for x in recs] == [1742000000000000001, 1742000000000000002]
+
+
+def test_text_logs_read_back_as_numbered_lines(spark, tmp_path):
+    from spreadcast.operators.capture import capture_records
+    from spreadcast.sources.text_lines import read_capture_logs, read_date_series
+
+    # Capture lines made up for the test, in the collectors' format: CR LF and a
+    # leading space, a final line of one space, and one line cut short.
+    log = ('{"date" : 2024-01-02 03:04:05, "seconds" : 1704164645, "id": 1742000000000000001 }\r\n'
+           ' {"date" : 2024-01-02 03:04:06, "seconds" : 1704164646, "id": 1742000000000000002 , count 3 }\r\n'
+           ' {"date" : 2024-01-02 03:0\r\n'
+           ' ')
+    (tmp_path / "poll-7-1.log").write_text(log)
+    lines = read_capture_logs(spark, str(tmp_path / "poll-7-1.log")).collect()
+    assert [(r.log_file, r.line_no) for r in lines] == [("poll-7-1.log", i) for i in range(1, 5)]
+    recs = capture_records(read_capture_logs(spark, str(tmp_path / "poll-7-1.log"))).collect()
+    assert [(r.line_no, r.id, r["count"]) for r in recs] == [(1, 1742000000000000001, None), (2, 1742000000000000002, 3)]
+    (tmp_path / "series-1.txt").write_text("Sun Dec 29 18:36:19 +0000 2019\nSun Dec 29 18:36:18 +0000 2019\n")
+    series = read_date_series(spark, str(tmp_path / "series-1.txt")).collect()
+    assert [(r.series_file, r.line_no, r.created_at) for r in series] == [
+        ("series-1.txt", 1, "Sun Dec 29 18:36:19 +0000 2019"), ("series-1.txt", 2, "Sun Dec 29 18:36:18 +0000 2019")]
+
+
+def test_day_numbers_match_the_plotted_values(spark, tmp_path):
+    from spreadcast.operators.capture import date_series_points
+    from spreadcast.sources.text_lines import read_date_series
+
+    (tmp_path / "series-1.txt").write_text("Sun Dec 29 18:36:19 +0000 2019\nSun Dec 29 18:36:18 +0000 2019\n")
+    pts = sorted(date_series_points(read_date_series(spark, str(tmp_path))).collect(), key=lambda r: r.n)
+    assert abs(pts[0].day_number - 737422.7752083334) < 1e-9 and abs(pts[1].day_number - 737422.7752199074) < 1e-9
+    assert [p.line_no for p in pts] == [2, 1]
