@@ -98,3 +98,54 @@ train_fit AS (
 SELECT file_name, 'linear' AS model, n_train, n_test, intercept, slope, status, mae, rmse, r2, r2_reference,
   train_rmse, train_r2, NULL::DOUBLE AS se_intercept, NULL::DOUBLE AS se_slope
 FROM model JOIN counts USING (file_name) LEFT JOIN met USING (file_name) LEFT JOIN train_fit USING (file_name)"""
+
+CURVE_SQL_QUERY_SQL = "WITH " + CLEAN_CTE + r"""
+SELECT c.file_name, count(*) AS n_points, min(date) AS first_date, max(date) AS last_date,
+  max(retweet) AS last_count, max(t.n) AS n_total
+FROM clean c JOIN (SELECT file_name, count(*) AS n FROM clean GROUP BY 1) t USING (file_name)
+WHERE date >= 1709251200 AND date < 1710460800 GROUP BY c.file_name"""
+
+
+def _curve_backtest_sql() -> str:
+    from spreadcast.plans.model_sql import poisson_rounds
+
+    linear_part = CURVE_LINEAR_BACKTEST_SQL.split("SELECT file_name, 'linear' AS model")[0]
+    return linear_part + """,
+ptrain AS (SELECT file_name, elapsed::DOUBLE AS x, retweet AS y FROM labelled WHERE split = 'train'),""" + \
+        poisson_rounds("ptrain", "file_name") + """,
+pmodel AS (
+  SELECT f.file_name, coalesce(p.status, 'too_few_rows') AS status, p.intercept, p.slope
+  FROM files f LEFT JOIN poisson_fit p USING (file_name)
+),
+praw AS (
+  SELECT l.file_name, l.retweet AS y, exp(m.intercept + m.slope * l.elapsed) AS p
+  FROM labelled l JOIN pmodel m USING (file_name) WHERE l.split = 'test' AND m.slope IS NOT NULL
+),
+pmet AS (
+  SELECT file_name,
+    CASE WHEN bool_and(isfinite(p)) THEN avg(abs(y - p)) END AS mae,
+    CASE WHEN bool_and(isfinite(p)) THEN sqrt(avg((y - p) * (y - p))) END AS rmse,
+    CASE WHEN bool_and(isfinite(p)) AND var_pop(y) > 0 THEN 1 - avg((y - p) * (y - p)) / var_pop(y) END AS r2,
+    CASE WHEN bool_and(isfinite(p)) AND var_pop(p) > 0 THEN 1 - avg((y - p) * (y - p)) / var_pop(p) END AS r2_reference
+  FROM praw GROUP BY file_name
+),
+pse AS (
+  SELECT t.file_name, sum(exp(m.intercept + m.slope * t.x)) AS W,
+    sum(exp(m.intercept + m.slope * t.x) * t.x) / sum(exp(m.intercept + m.slope * t.x)) AS xw,
+    sum(exp(m.intercept + m.slope * t.x) * t.x * t.x) / sum(exp(m.intercept + m.slope * t.x)) AS ex2
+  FROM ptrain t JOIN pmodel m USING (file_name) WHERE m.status = 'ok' GROUP BY t.file_name
+)
+SELECT file_name, 'linear' AS model, n_train, n_test, intercept, slope, status, mae, rmse, r2, r2_reference,
+  train_rmse, train_r2, NULL::DOUBLE AS se_intercept, NULL::DOUBLE AS se_slope
+FROM model JOIN counts USING (file_name) LEFT JOIN met USING (file_name) LEFT JOIN train_fit USING (file_name)
+UNION ALL
+SELECT file_name, 'poisson', n_train, n_test,
+  CASE WHEN status IN ('ok', 'not_converged') THEN intercept END,
+  CASE WHEN status IN ('ok', 'not_converged') THEN slope END, status,
+  CASE WHEN n_test > 0 THEN mae END, CASE WHEN n_test > 0 THEN rmse END, CASE WHEN n_test > 0 THEN r2 END,
+  CASE WHEN n_test > 0 THEN r2_reference END, NULL, NULL,
+  sqrt((1 + xw * xw / (ex2 - xw * xw + 0.3)) / W), sqrt(1 / (W * (ex2 - xw * xw + 0.3)))
+FROM pmodel JOIN counts USING (file_name) LEFT JOIN pmet USING (file_name) LEFT JOIN pse USING (file_name)"""
+
+
+CURVE_HOLDOUT_BACKTEST_SQL = _curve_backtest_sql()

@@ -21,6 +21,8 @@ CASES = [
     ("polynomial_features", Q.POLYNOMIAL_FEATURES_SQL),
     ("libsvm_points", Q.LIBSVM_POINTS_SQL),
     ("curve_file_audit", Q.CURVE_FILE_AUDIT_SQL),
+    ("curve_sql_query", Q.CURVE_SQL_QUERY_SQL),
+    ("curve_holdout_backtest", Q.CURVE_HOLDOUT_BACKTEST_SQL),
 ]
 
 
