@@ -9,6 +9,7 @@ from spreadcast.models import ELASTIC_NET_MIX, MAX_ITER, REG_PARAM
 from spreadcast.models.linear import fit_line, fit_quadratic_curve
 from spreadcast.models.poisson import fit_poisson_curve
 from spreadcast.models.stats import KEY, point_stats
+from spreadcast.runtime import cut_lineage
 
 MODEL_COLUMNS = ["model", "n", "intercept", "slope", "coef_2", "status"]
 
@@ -46,7 +47,9 @@ def quadratic_models(points: DataFrame, key: str, x: str, y: str, keys: DataFram
                      reg: float = REG_PARAM, mix: float = ELASTIC_NET_MIX, shift_to_min: bool = False) -> DataFrame:
     """Elastic-net quadratic of ``y`` on ``x`` and ``x²`` per key (``slope`` is the x term)."""
     fit = fit_quadratic_curve(point_stats(points, key, x, y, shift_to_min=shift_to_min), reg, mix)
-    fit = fit.withColumnRenamed("coef_1", "slope")
+    # The nine-candidate solve is a large expression; materializing the small
+    # one-row-per-key result keeps later filters and joins from inlining it.
+    fit = cut_lineage(fit.withColumnRenamed("coef_1", "slope"))
     return _complete(fit, key, keys, "quadratic")
 
 

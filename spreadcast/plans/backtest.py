@@ -47,6 +47,8 @@ def score_rows(rows: DataFrame, models: DataFrame, key: str, x: str) -> DataFram
     hot key on the row side.
     """
     usable = models.where(F.col("intercept").isNotNull() & F.col("slope").isNotNull())
+    if "coef_2" not in usable.columns:
+        usable = usable.withColumn("coef_2", F.lit(None).cast("double"))
     usable = usable.select(key, "model", "intercept", "slope", "coef_2", "status")
     return with_prediction(rows.join(usable, key), x)
 

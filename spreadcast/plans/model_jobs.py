@@ -224,6 +224,23 @@ def best_model_per_cascade(spark, root):
     )
 
 
+def quadratic_holdout_metrics(spark, root):
+    """The quadratic model fitted on each cascade's train rows and scored on its tail.
+
+    Sits beside the linear and Poisson holdout metrics: a curve that flattens
+    needs curvature, which the line and the exponential lack.
+    """
+    lab = labelled_curve(spark, root)
+    keys = _keys(lab)
+    models = quadratic_models(_train(lab), KEY, "elapsed", "cum_count", keys)
+    scored = score_rows(lab.where(F.col("split") == "test"), models, KEY, "elapsed")
+    metrics = regression_metrics(scored, [KEY, "model"]).drop("model")
+    fits = models.select(KEY, "n", "intercept", F.col("slope").alias("coef_1"), "coef_2", "status")
+    return fits.join(metrics, KEY, "left").select(
+        KEY, F.col("n").alias("n_train"), F.coalesce("n_test", F.lit(0).cast("long")).alias("n_test"),
+        "intercept", "coef_1", "coef_2", "status", "mae", "rmse", "r2")
+
+
 def feature_vectors(spark, root):
     """Train rows packed as [elapsed] and [elapsed, elapsed²] feature lists."""
     tr = _train(labelled_curve(spark, root))

@@ -136,3 +136,28 @@ def test_log_gamma_expression(spark):
     got = [r[0] for r in df.select(log_factorial(F.col("y"))).collect()]
     for v, g in zip(values, got):
         assert close(g, math.lgamma(v + 1), 1e-11, 1e-11), (v, g)
+
+
+def test_quadratic_holdout_metrics_match_numpy(spark, data_dir, curves):
+    import numpy as np
+
+    lab, by = curves
+    got = {r.cascade_id: r for r in M.quadratic_holdout_metrics(spark, os.path.join(data_dir, "sf0.01")).collect()}
+    assert set(got) == set(by)
+    test_rows = defaultdict(lambda: ([], []))
+    for r in lab.where("split = 'test'").collect():
+        test_rows[r.cascade_id][0].append(r.elapsed)
+        test_rows[r.cascade_id][1].append(r.cum_count)
+    checked = 0
+    for k, d in by.items():
+        status, a, b1, b2 = B.quadratic(*d["train"])
+        assert got[k].status == status
+        x, y = (np.array(v, float) for v in test_rows[k])
+        if status != "ok" or len(x) == 0:
+            assert got[k].mae is None
+            continue
+        p = a + b1 * x + b2 * x * x
+        assert close(got[k].mae, float(np.mean(np.abs(y - p))), 1e-5, 1e-6)
+        assert close(got[k].rmse, float(np.sqrt(np.mean((y - p) ** 2))), 1e-5, 1e-6)
+        checked += 1
+    assert checked > 10
