@@ -49,8 +49,6 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, data_dir, folder, name, sql):
     root = os.path.join(data_dir, folder)
-    if not os.path.isdir(root):
-        root = os.path.join(os.path.dirname(data_dir.rstrip("/")), folder)
     job = getattr(J, name, None) or getattr(M, name)
     assert_same(job(spark, root), duck(root, sql), rel=1e-7)
 
