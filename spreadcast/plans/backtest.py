@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spreadcast.models.fits import linear_models, poisson_models
 from spreadcast.models.scoring import regression_metrics, with_prediction
+from spreadcast.runtime import cut_lineage
 
 FIT_COLUMNS = ["intercept", "slope", "coef_2", "status", "iterations", "n"]
 
@@ -55,7 +56,9 @@ def score_rows(rows: DataFrame, models: DataFrame, key: str, x: str) -> DataFram
 
 def run_backtest(labelled: DataFrame, key: str, x: str, y: str, keys: DataFrame,
                  which=("linear", "poisson")) -> Backtest:
-    models = fit_train_models(labelled, key, x, y, keys, which)
+    # One row per key and model: checkpointed once, then shared by scoring,
+    # metrics and the result table instead of being refitted in each branch.
+    models = cut_lineage(fit_train_models(labelled, key, x, y, keys, which))
     test = labelled.where(F.col("split") == "test")
     scored = score_rows(test, models, key, x)
     metrics = regression_metrics(scored, [key, "model"], label=y)
