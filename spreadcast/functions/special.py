@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,17 +37,21 @@ def log_factorial(y: Column) -> Column:
     return log_gamma(y + F.lit(1.0))
 
 
-_erfc = np.vectorize(math.erfc, otypes=[float])
+def erfc(x: Column) -> Column:
+    """Complementary error function (used on small per-cascade tables only).
 
+    The batch function is built here, so it is shipped to the Python workers
+    by value and needs no import of this package there.
+    """
+    def batch(values: pd.Series) -> pd.Series:
+        import math
 
-def _erfc_batch(x: pd.Series) -> pd.Series:
-    values = x.to_numpy(dtype=float, na_value=np.nan)
-    out = np.full(values.shape, np.nan)
-    ok = ~np.isnan(values)
-    out[ok] = _erfc(values[ok])
-    return pd.Series(out)
+        import numpy
 
+        v = values.to_numpy(dtype=float, na_value=numpy.nan)
+        out = numpy.full(v.shape, numpy.nan)
+        ok = ~numpy.isnan(v)
+        out[ok] = numpy.vectorize(math.erfc, otypes=[float])(v[ok])
+        return pd.Series(out)
 
-def erfc(x: Column) -> Column:
-    """Complementary error function (used on small per-cascade tables only)."""
-    return F.pandas_udf(_erfc_batch, "double")(x)
+    return F.pandas_udf(batch, "double")(x)

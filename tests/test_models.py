@@ -161,3 +161,12 @@ def test_quadratic_holdout_metrics_match_numpy(spark, data_dir, curves):
         assert close(got[k].rmse, float(np.sqrt(np.mean((y - p) ** 2))), 1e-5, 1e-6)
         checked += 1
     assert checked > 10
+
+
+def test_poisson_significance_matches_math_erfc(spark, data_dir):
+    rows = M.poisson_significance(spark, os.path.join(data_dir, "sf0.01")).collect()
+    assert rows and {r.term for r in rows} == {"intercept", "slope"}
+    for r in rows:
+        assert close(r.t_value, r.estimate / r.se, 1e-12)
+        assert close(r.p_value, math.erfc(abs(r.t_value) / math.sqrt(2)), 1e-12, 1e-300)
+        assert 0.0 <= r.p_value <= 1.0
