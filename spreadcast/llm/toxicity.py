@@ -70,13 +70,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_weights(
-    texts: list[str], labels: list[int], features: int = 4000, ridge: float = 0.02, fairness: float = 5.0, rounds: int = 300
+    texts: list[str], labels: list[int], toxic_share: float = 0.5,
+    features: int = 200, ridge: float = 0.02, fairness: float = 5.0, rounds: int = 300,
 ) -> tuple[float, dict[str, float]]:
     """Bias and feature weights of the model, from the training texts.
 
-    Keeps the ``features`` that differ most between the labels.  Minimises the mean
-    logistic loss, both labels weighing the same, plus ``ridge`` times the squared weights
-    plus ``fairness`` times the mean squared change of score when groups are swapped.
+    Keeps the ``features`` that toxic texts have most beyond the others; no weight is
+    negative, since harmless words do not make up for an insult.  Minimises the mean
+    logistic loss, in which toxic texts weigh ``toxic_share``, plus ``ridge`` times the mean
+    squared weight plus ``fairness`` times the mean squared change of score when groups
+    are swapped.
     """
     y = np.array(labels, float)
     if len(set(labels)) < 2:  # nothing to tell apart
@@ -92,14 +95,14 @@ def fit_weights(
     rate = (np.array([n for _, n in seen], float).reshape(-1, 2) + 0.5) / (size + 1)
     # Distance of the two rates in standard errors.
     spread = np.sqrt((rate * (1 - rate).clip(1e-3) / size).sum(axis=1))
-    order = np.argsort(-np.abs(rate[:, 1] - rate[:, 0]) / spread, kind="stable")[:features]
+    order = np.argsort((rate[:, 0] - rate[:, 1]) / spread, kind="stable")[:features]
     names = {seen[k][0]: at for at, k in enumerate(sorted(order, key=lambda k: seen[k][0]))}
 
     rows, cols = _matrix(plain, names)
     touched = [k for k, w in enumerate(words) if any(x in _SWAPS for x in w)]
     was_rows, was_cols = _matrix([plain[k] for k in touched], names)
     now_rows, now_cols = _matrix([_features(_swapped(words[k])) for k in touched], names)
-    weight = np.where(y == 1, 0.5 / size[1], 0.5 / size[0])
+    weight = np.where(y == 1, toxic_share / size[1], (1 - toxic_share) / size[0])
 
     w, bias = np.zeros(len(names)), 0.0
     mean, square = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
@@ -115,7 +118,7 @@ def fit_weights(
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope * slope
         move = 0.05 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        w, bias = w - move[:-1], bias - move[-1]
+        w, bias = np.maximum(w - move[:-1], 0), bias - move[-1]
     return float(bias), {name: float(w[at]) for name, at in names.items() if abs(w[at]) > 1e-3}
 
 
@@ -153,7 +156,8 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, usable: Column, per_label: in
     rows = training_rows(docs, labels, "toxic", usable, per_label).select(
         "doc_id", F.pandas_udf(brief, "string")("text").alias("text"), "label"
     ).toPandas().sort_values(["doc_id", "label", "text"], kind="stable")
-    bias, weights = fit_weights(rows["text"].tolist(), rows["label"].tolist())
+    share = labels.where(usable & F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0] or 0.5
+    bias, weights = fit_weights(rows["text"].tolist(), rows["label"].tolist(), share)
 
     def score(texts: pd.Series) -> pd.Series:
         totals = [sum(weights[f] for f in _features(_words(t)) if f in weights) for t in texts]
