@@ -126,14 +126,16 @@ def fingerprint_links(prints: DataFrame, radius: int = 4, block: int = 2048) ->
     not listed.  A bucket with more than ``block`` members is split, and every two of
     its parts meet in a task of their own, so no task holds more than two parts.
     """
+    # Every row becomes many, so the rows are dealt out first, however few bytes they are.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prints = prints.repartition(parts, "id")
     tables = prints.select("id", "fp", F.posexplode(F.array(*map(F.lit, covering_masks(radius)))).alias("tab", "mask"))
     tables = tables.select("id", "fp", "tab", F.col("fp").bitwiseAND(F.col("mask")).alias("bucket"))
     shared = tables.groupBy("tab", "bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    parts = F.ceil(F.col("members") / F.lit(block)).cast("int")
     own = F.pmod(F.xxhash64("fp"), F.col("parts")).cast("int")
     pairs = (
         tables.join(shared, ["tab", "bucket"])
-        .withColumn("parts", parts)
+        .withColumn("parts", F.ceil(F.col("members") / F.lit(block)).cast("int"))
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("tab", "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "fp")
