@@ -30,7 +30,7 @@ class Subspaces:
 
     min_cosine: float
     block_dims: int = 16
-    group_rows: int = 16384
+    group_rows: int = 65536
     rotations: dict = field(default_factory=dict)
 
     def rotated(self, vectors: np.ndarray) -> np.ndarray:
@@ -123,6 +123,23 @@ def _merged(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return label
 
 
+def _tiles(side: np.ndarray, place: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and columns to compare, along one coordinate in which close vectors are near.
+
+    Vectors that stand on both sides meet once; the others meet all of the other side.
+    """
+    order = np.argsort(place, kind="stable")
+    only, other, both = (order[side[order] & 3 == kind] for kind in (1, 2, 3))
+    for rows, columns, later in ((only, np.r_[other, both], False), (both, other, False), (both, both, True)):
+        columns = columns[np.argsort(place[columns], kind="stable")]
+        for k in range(0, len(rows), 256):
+            some = rows[k:k + 256]
+            first = k if later else np.searchsorted(place[columns], place[some[0]] - reach)
+            last = np.searchsorted(place[columns], place[some[-1]] + reach, "right")
+            for j in range(first, last, 4096):
+                yield some, columns[j:min(j + 4096, last)]
+
+
 def _join_block(space: Subspaces):
     """Links within one task: each vector's number of links and the root of its chain."""
     def run(table: pa.Table) -> pa.Table:
@@ -132,16 +149,18 @@ def _join_block(space: Subspaces):
         turned, norm = space.rotated(raw), np.sqrt((raw * raw).sum(axis=1))
         blocks, here = space.blocks(raw.shape[1]), table["block"][0].as_py()
         at, budget = blocks[here]
+        place = turned[:, min(at.start + 1, at.stop - 1)]
+        rank = np.argsort(np.argsort(place, kind="stable"))
+        # One product gives |x|^2 - 2xy + |y|^2.
         low = turned[:, at].astype(np.float32)
-        square = (low * low).sum(axis=1)
-        left, right = np.flatnonzero(side & 1), np.flatnonzero(side & 2)
+        square, one = (low * low).sum(axis=1)[:, None], np.ones((len(low), 1), np.float32)
+        left, right = np.hstack([low * -2, square, one]), np.hstack([low, one, square])
         links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for k in range(0, len(left), 256):
-            rows = left[k:k + 256]
-            near = low[rows] @ low[right].T * -2 + square[rows][:, None] + square[right] <= budget + 1e-5
-            x, y = np.nonzero(near)
-            x, y = rows[x], right[y]
-            once = (ids[x] < ids[y]) | (side[y] & 4 > 0)
+        for rows, columns in _tiles(side, place, np.sqrt(budget) + 1e-6):
+            x, y = np.divmod(np.flatnonzero(left[rows] @ right[columns].T <= budget + 1e-5), len(columns))
+            x, y = rows[x], columns[y]
+            twice = side[x] & side[y] & 3 == 3
+            once = np.where(twice, rank[x] < rank[y], (ids[x] < ids[y]) | (side[y] & 4 > 0))
             x, y = x[once], y[once]
             for j in range(0, len(x), 65536):
                 a, b = x[j:j + 65536], y[j:j + 65536]
@@ -149,8 +168,8 @@ def _join_block(space: Subspaces):
                 a, b = a[close], b[close]
                 gap = (turned[a] - turned[b]) ** 2
                 for part, share in blocks[:here]:
-                    earlier = gap[:, part].sum(axis=1) <= share
-                    a, b, gap = a[~earlier], b[~earlier], gap[~earlier]
+                    later = gap[:, part].sum(axis=1) > share
+                    a, b, gap = a[later], b[later], gap[later]
                 within = gap[:, at].sum(axis=1) <= budget
                 a, b = a[within], b[within]
                 np.add.at(links, a, copies[b])
