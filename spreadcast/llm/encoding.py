@@ -2,79 +2,143 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator
+import os
+from collections.abc import Iterator
+from struct import Struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# Where a blank has white space on both sides, or ends a text after white space, the
-# encoders' own way to cut runs of white space depends on more than one word.
-_BLANK_RUN = re.compile(r"\s \s|\s \Z")
+# How encoders cut a run of white space depends on what stands around it, unless it has at
+# most two characters and a word after it, or one character at the end of the text.
+_BLANK = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]"
+_LONG_BLANK = rf"{_BLANK}{_BLANK}(?:{_BLANK}|\z)|\A{_BLANK}(?:{_BLANK}|\z)"
+
+# Byte-level encoders write each byte as a character: itself where Latin-1 can show it,
+# else the next free one from 256 on.
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _SHOWN)}
+_FOUR_BYTES = Struct("<I").pack
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+    """Encodes texts word by word and remembers the ids of words that come again.
 
-    Gives the ids that the ``tokenizers`` library gives for the whole text, for encoders
-    that cut texts at white space before they merge.  ``definition`` is the content of
+    Gives the ids that the ``tokenizers`` library gives for the whole text, for byte-level
+    encoders that cut texts at white space, and words from marks, before they merge.  ``definition`` is the content of
     the encoder's JSON file; ids are little-endian unsigned 32-bit.  Strings of special
-    tokens in a text are ordinary text.  At most ``remembered`` words are kept.
+    tokens in a text are ordinary text.  When more than ``remembered`` words are known,
+    those that the latest texts lack are forgotten.
     """
 
-    def __init__(self, definition: str, remembered: int = 600_000):
+    def __init__(self, definition: str, remembered: int = 800_000):
         from tokenizers import Tokenizer
 
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
-        self.words: dict[str, bytes] = {"": b""}
-        self.blank = self._whole([" "])[0]
+        self.words: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {"": b""}
+        self.blank = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
+        self.line = self._whole(["\n"])[0]
+
+    @classmethod
+    def of_worker(cls, definition: str) -> WordEncoder:
+        """The encoder of this Python worker, which serves one task after another."""
+        key, encoder = vars(cls).get("latest", (None, None))
+        if key != definition:
+            encoder = cls(definition)
+            cls.latest = definition, encoder
+        return encoder
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        groups = [words[k:k + 500] for k in range(0, len(words), 500)]
-        for k in range(0, len(groups), 20):
-            some = groups[k:k + 20]
-            spaced = [[f" {w}" for w in group] for group in some]
-            for group, found in zip(some, self.tokenizer.encode_batch(spaced, is_pretokenized=True, add_special_tokens=False)):
-                ids = np.array(found.ids, "<u4").tobytes()
-                cuts = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(group) + 1)) * 4
-                cuts = cuts.tolist()
-                self.words.update(zip(group, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Ids of each text; null is an empty text."""
-        some, size = [], 0
-        for text in texts:
-            some.append(text or "")
-            size += len(some[-1])
-            if size > 1_000_000:
-                yield from self._encode(some)
-                some, size = [], 0
-        yield from self._encode(some)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if _BLANK_RUN.search(t) else t.split(" ") for t in texts]
-        if len(self.words) > self.remembered:  # the first words met are mostly the frequent ones
-            self.words = dict(list(self.words.items())[: self.remembered // 2])
-        words = self.words
-        words[""] = b""
-        if new := {w for ws in split if ws for w in ws[1:] if w not in words}:
-            self._learn(list(new))
-        words[""] = self.blank
-        first = iter(self._whole([t if ws is None else ws[0] for t, ws in zip(texts, split)]))
-        get = words.__getitem__
-        return [next(first) if ws is None else next(first) + b"".join(map(get, ws[1:])) for ws in split]
+        """Ids of new words, each with the blank before it unless it starts a line."""
+        model, known, tails = self.tokenizer.model.tokenize, self.words, self.tails
+        plain = words
+        if self.tokenizer.normalizer:
+            plain = self.tokenizer.normalizer.normalize_str(" ".join(words)).split(" ") if words else []
+            if len(plain) != len(words):
+                plain = [""] * len(words)
+        rest = []
+        for word, normal in zip(words, plain):
+            core = normal.rstrip(".,")
+            lead, blank = b"", self.blank
+            if word[:1] == "\n":
+                core, lead, blank = core.lstrip("\n "), self.line, ""
+            if not core.isalpha():
+                rest.append(word)
+                continue
+            # A word of letters alone is one unit of the encoder, and so are the marks after it.
+            tail = normal[len(normal.rstrip(".,")):]
+            if tail not in tails:
+                tails[tail] = self._whole([tail])[0]
+            ids = blank and tail and known.get(core)
+            if not ids:
+                if not core.isascii():
+                    core = core.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                ids = b"".join([_FOUR_BYTES(t.id) for t in model(blank + core)])
+            known[word] = lead + ids + tails[tail]
+        for k in range(0, len(rest), 500):
+            some = rest[k:k + 500]
+            found = self.tokenizer.encode(
+                [w if w[:1] == "\n" else f" {w}" for w in some], is_pretokenized=True, add_special_tokens=False
+            )
+            ids = np.array(found.ids, "<u4").tobytes()
+            cuts = (np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(some) + 1)) * 4).tolist()
+            known.update(zip(some, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
+
+    def encode(self, texts: pa.Array, characters: int = 8_000_000) -> Iterator[bytes]:
+        """Ids of each text of a string array; null is an empty text."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(ends // characters, prepend=0)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(texts)]):
+            if end > start:
+                yield from self._encode(texts.slice(start, end - start))
+
+    def _encode(self, texts: pa.Array) -> list[bytes]:
+        # A line break before a text makes its first word the start of a line.
+        lines = pc.binary_join_element_wise(pa.scalar("\n", pa.large_string()), texts, pa.scalar("", pa.large_string()))
+        split = pc.split_pattern(pc.replace_substring(lines, "\n", " \n"), " ")
+        pieces = split.flatten().dictionary_encode()
+        codes = pieces.indices.to_numpy()
+        # No word holds a blank, so all of them fit in one string, which Python splits fast.
+        whole = pa.LargeListArray.from_arrays([0, len(pieces.dictionary)], pieces.dictionary)
+        words = pc.binary_join(whole, " ")[0].as_py().split(" ")
+        if len(self.words) > self.remembered:
+            self.words = {w: self.words[w] for w in words if w in self.words}
+        self._learn([w for w in words if w not in self.words])
+        ids = list(map(self.words.__getitem__, words))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4")
+
+        # Lay the ids of all words of all texts end to end, then cut them at the texts.
+        own = sizes[codes]
+        ends = np.cumsum(own)
+        total = int(ends[-1])
+        out = flat[np.repeat(starts[codes] - ends + own, own) + np.arange(total)].tobytes()
+        offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
+        ends = np.append(0, ends)[offsets] * 4
+        # The text starts after an empty piece, which is a blank, and the line break.
+        before = len(self.words[""]) + len(self.line)
+        found = [out[a + before:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        long = np.flatnonzero(pc.match_substring_regex(texts, _LONG_BLANK).to_numpy(zero_copy_only=False))
+        for k, ids in zip(long, self._whole(texts.take(pa.array(long)).to_pylist())):
+            found[k] = ids
+        return found
 
 
 def text_batches(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[tuple[pa.RecordBatch, Iterator[bytes]]]:
     """Each batch with the ids of its column ``text``, encoded as they are taken."""
-    encoder = WordEncoder(definition)
+    encoder = WordEncoder.of_worker(definition)
     for batch in batches:
-        yield batch, encoder.encode(value.as_py() for value in batch.column("text"))
+        yield batch, encoder.encode(batch.column("text"))
 
 
 def read_definition(path: str) -> str:
