@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from struct import Struct
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,6 @@ _LONG_BLANK = rf"{_BLANK}{_BLANK}(?:{_BLANK}|\z)|\A{_BLANK}(?:{_BLANK}|\z)"
 # else the next free one from 256 on.
 _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _SHOWN)}
-_FOUR_BYTES = Struct("<I").pack
 
 
 class WordEncoder:
@@ -82,7 +80,7 @@ class WordEncoder:
             if not ids:
                 if not core.isascii():
                     core = core.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                ids = b"".join([_FOUR_BYTES(t.id) for t in model(blank + core)])
+                ids = b"".join([t.id.to_bytes(4, "little") for t in model(blank + core)])
             known[word] = lead + ids + tails[tail]
         for k in range(0, len(rest), 500):
             some = rest[k:k + 500]
@@ -109,7 +107,7 @@ class WordEncoder:
         pieces = split.flatten().dictionary_encode()
         codes = pieces.indices.to_numpy()
         # No word holds a blank, so all of them fit in one string, which Python splits fast.
-        whole = pa.LargeListArray.from_arrays([0, len(pieces.dictionary)], pieces.dictionary)
+        whole = pa.ListArray.from_arrays([0, len(pieces.dictionary)], pieces.dictionary.cast(pa.string()))
         words = pc.binary_join(whole, " ")[0].as_py().split(" ")
         if len(self.words) > self.remembered:
             self.words = {w: self.words[w] for w in words if w in self.words}
