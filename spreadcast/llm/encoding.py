@@ -76,7 +76,8 @@ class WordEncoder:
             tail = normal[len(normal.rstrip(".,")):]
             if tail not in tails:
                 tails[tail] = self._whole([tail])[0]
-            ids = blank and tail and known.get(core)
+            # Where the blank before a word matters, only words with one can lend their ids.
+            ids = known.get(core) if core != word and blank == self.blank else None
             if not ids:
                 if not core.isascii():
                     core = core.encode().decode("latin-1").translate(_BYTE_LETTERS)
