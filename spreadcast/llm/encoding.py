@@ -30,7 +30,7 @@ class WordEncoder:
     those that the latest texts lack are forgotten.
     """
 
-    def __init__(self, definition: str, remembered: int = 800_000):
+    def __init__(self, definition: str, remembered: int = 500_000):
         from tokenizers import Tokenizer
 
         # Spark already runs a task on every core.
@@ -92,7 +92,7 @@ class WordEncoder:
             cuts = (np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(some) + 1)) * 4).tolist()
             known.update(zip(some, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
 
-    def encode(self, texts: pa.Array, characters: int = 8_000_000) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array, characters: int = 4_000_000) -> Iterator[bytes]:
         """Ids of each text of a string array; null is an empty text."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
