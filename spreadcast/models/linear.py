@@ -18,12 +18,10 @@ from pyspark.sql import functions as F
 from spreadcast.models import ELASTIC_NET_MIX, REG_PARAM
 from spreadcast.models.stats import KEY, div
 
-_EPS = 1e-13
 
-
-def _clean_var(v: Column, mean: Column) -> Column:
-    """Clip rounding noise: variances within 1e-13 of mean² are zero."""
-    return F.when(v <= F.lit(_EPS) * (mean * mean), F.lit(0.0)).otherwise(v)
+def _variance(square: Column, mean: Column, flat: Column) -> Column:
+    """Variance from the mean square and mean; exactly zero where all values are equal."""
+    return F.when(flat, F.lit(0.0)).otherwise(F.greatest(square - mean * mean, F.lit(0.0)))
 
 
 def line_moments(stats: DataFrame) -> DataFrame:
@@ -33,18 +31,21 @@ def line_moments(stats: DataFrame) -> DataFrame:
         F.first("x0").alias("x0"),
         F.sum(F.col("k") * F.col("e")).alias("s_e"),
         F.sum(F.col("k") * F.col("e") * F.col("e")).alias("s_ee"),
-        F.sum("sy").alias("s_y"),
-        F.sum("syy").alias("s_yy"),
-        F.sum(F.col("e") * F.col("sy")).alias("s_ey"),
+        F.first("y0").alias("y0"),
+        F.first("flat_y").alias("flat_y"),
+        (F.min("e") == F.max("e")).alias("flat_e"),
+        F.sum("dy").alias("s_y"),
+        F.sum("dyy").alias("s_yy"),
+        F.sum(F.col("e") * F.col("dy")).alias("s_ey"),
     )
     n = F.col("n").cast("double")
     me = div(F.col("s_e"), n)
-    my = div(F.col("s_y"), n)
+    my = div(F.col("s_y"), n)  # above y0
     return agg.select(
         KEY, "n", "x0",
-        me.alias("me"), my.alias("my"),
-        _clean_var(div(F.col("s_ee"), n) - me * me, me).alias("vx"),
-        _clean_var(div(F.col("s_yy"), n) - my * my, my).alias("vy"),
+        me.alias("me"), (my + F.col("y0")).alias("my"),
+        _variance(div(F.col("s_ee"), n), me, F.col("flat_e")).alias("vx"),
+        _variance(div(F.col("s_yy"), n), my, F.col("flat_y")).alias("vy"),
         (div(F.col("s_ey"), n) - me * my).alias("cxy"),
     )
 
@@ -81,16 +82,19 @@ def quadratic_moments(stats: DataFrame) -> DataFrame:
         F.sum(k * e * e).alias("s2"),
         F.sum(k * e * e * e).alias("s3"),
         F.sum(k * e * e * e * e).alias("s4"),
-        F.sum("sy").alias("sy"),
-        F.sum("syy").alias("syy"),
-        F.sum(e * F.col("sy")).alias("s1y"),
-        F.sum(e * e * F.col("sy")).alias("s2y"),
+        F.first("y0").alias("y0"),
+        F.first("flat_y").alias("flat_y"),
+        (F.min("e") == F.max("e")).alias("flat_e"),
+        F.sum("dy").alias("sy"),
+        F.sum("dyy").alias("syy"),
+        F.sum(e * F.col("dy")).alias("s1y"),
+        F.sum(e * e * F.col("dy")).alias("s2y"),
     )
     n = F.col("n").cast("double")
     x0 = F.col("x0")
     e1, e2, e3, e4 = (div(F.col(f"s{i}"), n) for i in range(1, 5))
-    my = div(F.col("sy"), n)
-    ve = _clean_var(e2 - e1 * e1, e1)
+    my = div(F.col("sy"), n)  # above y0
+    ve = _variance(e2, e1, F.col("flat_e"))
     c_e_e2 = e3 - e1 * e2
     ve2 = e4 - e2 * e2
     c_ey = div(F.col("s1y"), n) - e1 * my
@@ -100,13 +104,13 @@ def quadratic_moments(stats: DataFrame) -> DataFrame:
         KEY, "n", "x0",
         (e1 + x0).alias("m1"),
         (e2 + F.lit(2.0) * x0 * e1 + x0 * x0).alias("m2"),
-        my.alias("my"),
+        (my + F.col("y0")).alias("my"),
         ve.alias("v11"),
         (c_e_e2 + F.lit(2.0) * x0 * ve).alias("v12"),
         (ve2 + F.lit(4.0) * x0 * c_e_e2 + F.lit(4.0) * x0 * x0 * ve).alias("v22"),
         c_ey.alias("c1"),
         (c_e2y + F.lit(2.0) * x0 * c_ey).alias("c2"),
-        _clean_var(div(F.col("syy"), n) - my * my, my).alias("vy"),
+        _variance(div(F.col("syy"), n), my, F.col("flat_y")).alias("vy"),
     )
 
 

@@ -29,19 +29,22 @@ def _start(data: DataFrame, reg: float, min_rows: int) -> DataFrame:
         F.first("x0").alias("x0"),
         F.sum(F.col("k") * F.col("e")).alias("s_e"),
         F.sum(F.col("k") * F.col("e") * F.col("e")).alias("s_ee"),
-        F.sum("sz").alias("s_z"),
-        F.sum("szz").alias("s_zz"),
-        F.sum(F.col("e") * F.col("sz")).alias("s_ez"),
+        F.first("z0").alias("z0"),
+        F.first("flat_z").alias("flat_z"),
+        (F.min("e") == F.max("e")).alias("flat_e"),
+        F.sum("dz").alias("s_z"),
+        F.sum("dzz").alias("s_zz"),
+        F.sum(F.col("e") * F.col("dz")).alias("s_ez"),
     )
     n = F.col("n").cast("double")
     me = div(F.col("s_e"), n)
-    mz = div(F.col("s_z"), n)
+    mz = div(F.col("s_z"), n)  # above z0
     vx = div(F.col("s_ee"), n) - me * me
     vz = div(F.col("s_zz"), n) - mz * mz
-    vx = F.when(vx <= F.lit(1e-13) * me * me, F.lit(0.0)).otherwise(vx)
-    vz = F.when(vz <= F.lit(1e-13) * mz * mz, F.lit(0.0)).otherwise(vz)
+    vx = F.when(F.col("flat_e"), F.lit(0.0)).otherwise(F.greatest(vx, F.lit(0.0)))
+    vz = F.when(F.col("flat_z"), F.lit(0.0)).otherwise(F.greatest(vz, F.lit(0.0)))
     cxz = div(F.col("s_ez"), n) - me * mz
-    agg = agg.select(KEY, "n", "x0", me.alias("me"), mz.alias("mz"), vx.alias("vx"), vz.alias("vz"), cxz.alias("cxz"))
+    agg = agg.select(KEY, "n", "x0", me.alias("me"), (mz + F.col("z0")).alias("mz"), vx.alias("vx"), vz.alias("vz"), cxz.alias("cxz"))
     slope = F.when(F.col("vz") == 0, F.lit(0.0)).otherwise(
         div(F.col("cxz"), F.col("vx") * (F.lit(1.0) + div(F.lit(reg), F.sqrt(F.col("vz")))))
     )
@@ -108,7 +111,7 @@ def fit_poisson_curve(stats: DataFrame, reg: float = REG_PARAM, max_iter: int =
     ``max_iter`` still moves a coefficient by ``tol`` or more, else 'ok'.  When
     ``history`` is a list, the coefficient table of every round is appended to it.
     """
-    data = stats.select(KEY, "e", "x0", "k", "sy", "sz", "szz")
+    data = stats.select(KEY, "e", "x0", "k", "sy", "z0", "flat_z", "dz", "dzz")
     if not single_key:
         data = data.repartition(KEY)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)

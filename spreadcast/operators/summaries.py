@@ -46,10 +46,11 @@ def top_cascades(events: DataFrame, posts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest cascades (ties to the smaller id) with their authors."""
     sizes = events.groupBy("cascade_id").agg(F.count(F.lit(1)).alias("n_events"))
     top = sizes.orderBy(F.desc("n_events"), F.asc("cascade_id")).limit(k)
-    authors = posts.select(F.col("post_id").alias("cascade_id"), "author_id").groupBy("cascade_id").agg(
-        F.min("author_id").alias("author_id"))
-    # The top table has at most k rows, so it is the broadcast side.
-    named = authors.join(F.broadcast(top), "cascade_id", "right")
+    # The top table has at most k rows, so it may be broadcast, and so may their authors.
+    authors = posts.select(F.col("post_id").alias("cascade_id"), "author_id").join(
+        F.broadcast(top.select("cascade_id")), "cascade_id", "left_semi"
+    ).groupBy("cascade_id").agg(F.min("author_id").alias("author_id"))
+    named = top.join(F.broadcast(authors), "cascade_id", "left")
     ranked = named.select(
         # A window over the k kept rows only.
         F.row_number().over(Window.orderBy(F.desc("n_events"), F.asc("cascade_id"))).cast("long").alias("rank"),
@@ -58,11 +59,14 @@ def top_cascades(events: DataFrame, posts: DataFrame, k: int = 10) -> DataFrame:
     return ranked
 
 
-def approx_distinct_resharers(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact size and a HyperLogLog++ estimate of distinct users per cascade."""
+def approx_distinct_resharers(events: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Exact size and a sketched number of distinct users per cascade.
+
+    The sketch lists its first users, so it is close to exact for small cascades.
+    """
     return events.groupBy("cascade_id").agg(
         F.count(F.lit(1)).alias("n_events"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_registers)), F.lit(0)).cast("double").alias("approx_users"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -153,6 +153,12 @@ def start_hourly_growth(statuses: DataFrame, sink: str, checkpoint: str, availab
     return [live_q, _start_event_ledger(events, f"{sink}/events", f"{checkpoint}/events", available_now)]
 
 
+def _utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour of an instant, whatever the session's time zone."""
+    seconds = epoch_seconds(ts)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
 def read_hourly_growth(spark: SparkSession, sink: str) -> DataFrame:
     """Final hourly counts with the running total at each hour's end.
 
@@ -160,7 +166,7 @@ def read_hourly_growth(spark: SparkSession, sink: str) -> DataFrame:
     hour of a cascade), never over events.
     """
     events = read_events_ledger(spark, f"{sink}/events")
-    final = events.groupBy("cascade_id", F.date_trunc("hour", "ts").alias("window_start")).agg(
+    final = events.groupBy("cascade_id", _utc_hour(F.col("ts")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n"))
     upto = Window.partitionBy("cascade_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
     return final.withColumn("cum_n", F.sum("n").over(upto))
