@@ -58,13 +58,13 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Ids of new words, each with the blank before it unless it starts a line."""
         model, known, tails = self.tokenizer.model.tokenize, self.words, self.tails
-        plain = words
-        if self.tokenizer.normalizer:
-            plain = self.tokenizer.normalizer.normalize_str(" ".join(words)).split(" ") if words else []
-            if len(plain) != len(words):
-                plain = [""] * len(words)
-        rest = []
-        for word, normal in zip(words, plain):
+        # Letters, with marks or a line break around them at most: no white space inside.
+        easy = [w for w in words if w.strip("\n.,").isalpha()]
+        rest = [w for w in words if not w.strip("\n.,").isalpha()]
+        plain = easy
+        if easy and self.tokenizer.normalizer:
+            plain = self.tokenizer.normalizer.normalize_str(" ".join(easy)).strip(" ").split(" ")
+        for word, normal in zip(easy, plain):
             core = normal.rstrip(".,")
             lead, blank = b"", self.blank
             if word[:1] == "\n":
