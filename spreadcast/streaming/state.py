@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spreadcast.functions.times import epoch_seconds
 from spreadcast.operators.statuses import valid_statuses_parsed
-from spreadcast.streaming.ledger import read_ledger, write_batch
+from spreadcast.streaming.ledger import read_ledger, run_source, write_batch
 
 SEEN = T.StructType([T.StructField("id", T.LongType()), T.StructField("first_fetched_at", T.TimestampType())])
 
@@ -35,7 +35,7 @@ def stream_events(statuses: DataFrame) -> DataFrame:
 
 def _writer(df: DataFrame, sink: str, source: str, checkpoint: str, mode: str, available_now: bool, name: str):
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        write_batch(batch, sink, source, epoch)
+        write_batch(batch, sink, run_source(source, checkpoint), epoch)
 
     w = df.writeStream.outputMode(mode).foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -48,7 +48,7 @@ def start_drop_seen(statuses: DataFrame, sink: str, checkpoint: str, available_n
     rows = statuses.where(F.col("id").isNotNull()).select("id", "fetched_at")
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        write_batch(batch.groupBy("id").agg(F.min("fetched_at").alias("first_fetched_at")), sink, "seen", epoch)
+        write_batch(batch.groupBy("id").agg(F.min("fetched_at").alias("first_fetched_at")), sink, run_source("seen", checkpoint), epoch)
 
     w = rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -107,7 +107,7 @@ def _start_event_ledger(events: DataFrame, path: str, checkpoint: str, available
     """Append each batch's earliest copy of every event it holds."""
     def per_batch(batch: DataFrame, epoch: int) -> None:
         best = batch.groupBy("event_id").agg(F.min_by(F.struct(*EVENT_COPY.fieldNames()[1:]), _copy_key()).alias("c"))
-        write_batch(best.select("event_id", "c.*"), path, "events", epoch)
+        write_batch(best.select("event_id", "c.*"), path, run_source("events", checkpoint), epoch)
 
     w = events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if available_now:

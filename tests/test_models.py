@@ -170,3 +170,13 @@ def test_poisson_significance_matches_math_erfc(spark, data_dir):
         assert close(r.t_value, r.estimate / r.se, 1e-12)
         assert close(r.p_value, math.erfc(abs(r.t_value) / math.sqrt(2)), 1e-12, 1e-300)
         assert 0.0 <= r.p_value <= 1.0
+
+
+def test_high_counts_fit_like_low_ones(spark):
+    from spreadcast.models.fits import linear_models, quadratic_models
+
+    rows = [(base, float(10 * k), float(base + k + k % 2)) for base in (0, 10_000_000) for k in range(6)]
+    points = spark.createDataFrame(rows, "c long, x double, y double")
+    for fit in (linear_models, quadratic_models):
+        low, high = fit(points, "c", "x", "y").orderBy("c").collect()
+        assert low.slope != 0 and abs(high.slope / low.slope - 1) < 1e-6
