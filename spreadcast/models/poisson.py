@@ -23,6 +23,11 @@ from spreadcast.models.stats import KEY, div
 from spreadcast.runtime import cut_lineage
 
 
+# Widest range of x whose statistics share a task: one day of seconds, so at most 86,400
+# rows of one key when times are whole seconds.
+SLOT_WIDTH = 86400
+
+
 def _start(data: DataFrame, reg: float, min_rows: int) -> DataFrame:
     agg = data.groupBy(KEY).agg(
         F.sum("k").alias("n"),
@@ -59,12 +64,14 @@ def _start(data: DataFrame, reg: float, min_rows: int) -> DataFrame:
     )
 
 
-def _round(data: DataFrame, coef: DataFrame, reg: float, single_key: bool) -> DataFrame:
+def _round(data: DataFrame, coef: DataFrame, reg: float, slots: DataFrame | None) -> DataFrame:
     working = coef.where(F.col("pre_status").isNull() & ~F.col("converged")).select(KEY, "a", "b")
-    if single_key:
+    if slots is None:
         # A global fit has exactly one coefficient row.
-        working = F.broadcast(working)
-    joined = data.join(working, KEY)
+        joined = data.join(F.broadcast(working), KEY)
+    else:
+        # The coefficients go to every slot of their key; the points stay where they are.
+        joined = data.join(working.join(slots, KEY), [KEY, "slot"])
     eta = F.col("a") + F.col("b") * F.col("e")
     w = F.exp(eta)
     kw = F.col("k") * w
@@ -111,16 +118,18 @@ def fit_poisson_curve(stats: DataFrame, reg: float = REG_PARAM, max_iter: int =
     ``max_iter`` still moves a coefficient by ``tol`` or more, else 'ok'.  When
     ``history`` is a list, the coefficient table of every round is appended to it.
     """
-    data = stats.select(KEY, "e", "x0", "k", "sy", "z0", "flat_z", "dz", "dzz")
+    slot = F.floor(F.col("e") / SLOT_WIDTH).alias("slot")
+    data = stats.select(KEY, slot, "e", "x0", "k", "sy", "z0", "flat_z", "dz", "dzz")
     if not single_key:
-        data = data.repartition(KEY)
+        data = data.repartition(KEY, "slot")
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         coef = cut_lineage(_start(data, reg, min_rows))
+        slots = None if single_key else cut_lineage(data.select(KEY, "slot").distinct())
         if history is not None:
             history.append(coef)
         for _ in range(max_iter):
-            coef = cut_lineage(_advance(coef, _round(data, coef, reg, single_key), tol))
+            coef = cut_lineage(_advance(coef, _round(data, coef, reg, slots), tol))
             if history is not None:
                 history.append(coef)
             if coef.where(F.col("pre_status").isNull() & ~F.col("converged")).isEmpty():

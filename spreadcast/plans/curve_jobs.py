@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from itertools import product
+from operator import mul
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadcast.models import diagnostics as D
@@ -11,7 +15,7 @@ from spreadcast.operators.curves import split_counts_of, split_label
 from spreadcast.operators.numbering import number_by_second
 from spreadcast.plans.backtest import run_backtest
 from spreadcast.runtime import load, work_path
-from spreadcast.sources.curve_files import clean_points, set_aside_points, typed_points, with_cascade
+from spreadcast.sources.curve_files import clean_points, read_curve_json, set_aside_points, typed_points, with_cascade
 from spreadcast.sources.libsvm import read_libsvm, write_libsvm
 from spreadcast.sources.sinks import write_table
 
@@ -32,10 +36,35 @@ def read_typed_points(spark, root):
 
 
 def rebased_points(points: DataFrame) -> DataFrame:
-    """Cleaned points with x = time since the file's first point, y = the count."""
-    pts = clean_points(points)
-    first = F.min("date").over(Window.partitionBy(KEY))
-    return pts.withColumn("elapsed", F.col("date") - first)
+    """Cleaned points with ``elapsed``, the time since the file's first one, and the file's ``span``."""
+    usable = points.where(F.col("date").isNotNull() & F.col("retweet").isNotNull())
+    bounds = usable.groupBy(KEY).agg(F.min("date").alias("first"), (F.max("date") - F.min("date")).alias("span"))
+    return clean_points(points).join(bounds, KEY).withColumn("elapsed", F.col("date") - F.col("first")).drop("first")
+
+
+def polynomial_terms(points: DataFrame, columns: list[str], degree: int) -> DataFrame:
+    """All products of the named columns up to ``degree``, beside the file and the count.
+
+    The terms of x and y with degree 2 are x, x², y, xy and y².  Rows that lack one of the
+    columns are left out.  The count is what models predict, so it can't be a feature.
+    """
+    if "retweet" in columns:
+        raise ValueError("retweet is the label and cannot be a feature")
+    terms = []
+    # The last column's power counts highest in the order of terms.
+    for powers in product(range(degree + 1), repeat=len(columns)):
+        if 1 <= sum(powers) <= degree:
+            factors = [F.col(c).cast("double") for c, n in zip(columns, reversed(powers)) for _ in range(n)]
+            terms.append(reduce(mul, factors))
+    return points.dropna(subset=columns).select(
+        F.lit(",".join(columns)).alias("features"), KEY, "retweet", F.array(*terms).alias("terms"))
+
+
+def point_terms(spark, root):
+    """Terms of time, likes and comments to degree 2, and of likes and comments to degree 3."""
+    points = curve_points(spark, root)
+    return polynomial_terms(points, ["date", "like", "comments"], 2).unionByName(
+        polynomial_terms(points, ["like", "comments"], 3))
 
 
 def squared_time(spark, root):
@@ -96,15 +125,37 @@ def curve_file_audit(spark, root):
 
 
 def labelled_points(points: DataFrame) -> DataFrame:
-    pts = rebased_points(points)
-    span = F.max("elapsed").over(Window.partitionBy(KEY))
-    return pts.withColumn("split", split_label(F.col("elapsed"), span))
+    return rebased_points(points).withColumn("split", split_label(F.col("elapsed"), F.col("span")))
 
 
 def curve_holdout_backtest(spark, root):
+    return holdout_backtest(curve_points(spark, root))
+
+
+def full_fit_models(spark, root):
+    return full_fits(curve_points(spark, root))
+
+
+def archived_curve_models(spark: SparkSession, path: str) -> DataFrame:
+    """Both modelling jobs over a folder of JSON curve files, one row per file, job and model.
+
+    Coefficients and errors are null unless the fit's status is 'ok'.  Lines without a date
+    or a count, broken ones included, take no part.
+    """
+    points = write_table(read_curve_json(spark, path), work_path(spark, "curve-archive"))
+    fitted = lambda *names: [F.when(F.col("status") == "ok", F.col(n)).alias(n) for n in names]
+    holdout = holdout_backtest(points).withColumnsRenamed({"n_train": "n", "slope": "coef_1"}).select(
+        KEY, F.lit("holdout").alias("job"), "model", "n", "n_test", "status",
+        *fitted("intercept", "coef_1", "mae", "rmse", "r2"))
+    full = full_fits(points).select(
+        KEY, F.lit("full").alias("job"), "model", "n", "status", *fitted("intercept", "coef_1", "coef_2"))
+    return holdout.unionByName(full, allowMissingColumns=True).select(
+        KEY, "job", "model", "n", "n_test", "intercept", "coef_1", "coef_2", "status", "mae", "rmse", "r2")
+
+
+def holdout_backtest(raw: DataFrame) -> DataFrame:
     """The holdout job for every curve file: split, fits, test errors and diagnostics."""
-    raw = curve_points(spark, root)
-    base = work_path(spark, "curve-backtest")
+    base = work_path(raw.sparkSession, "curve-backtest")
     write_table(set_aside_points(raw), f"{base}/set_aside")
     lab = write_table(labelled_points(raw).select(KEY, "date", "elapsed", "retweet", "split"), f"{base}/curve")
     counts = split_counts_of(lab, KEY)
@@ -136,9 +187,9 @@ def curve_holdout_backtest(spark, root):
     return write_table(result, f"{base}/metrics")
 
 
-def full_fit_models(spark, root):
+def full_fits(points: DataFrame) -> DataFrame:
     """Quadratic elastic-net and Poisson models of the count on raw epoch time, all rows."""
-    pts = clean_points(curve_points(spark, root))
+    pts = clean_points(points)
     keys = pts.select(KEY).distinct()
     quad = quadratic_models(pts, KEY, "date", "retweet", keys, shift_to_min=True)
     pois = poisson_models(pts, KEY, "date", "retweet", keys, shift_to_min=True)

@@ -9,12 +9,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Times are handled as UTC instants, adaptive
-# execution re-plans joins and splits skewed join partitions at run time.
+# execution re-plans joins and splits skewed join partitions at run time.  Streams remember
+# every id they have seen, which belongs on disk, not in the heap.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spreadcast.schemas import CURVE_LINE, TYPED_POINT
 
@@ -27,9 +28,12 @@ def with_cascade(points: DataFrame) -> DataFrame:
 
 
 def read_curve_json(spark: SparkSession, path: str) -> DataFrame:
-    """Scan JSON-lines curve files with a declared schema, naming each row's file."""
-    df = spark.read.schema(CURVE_LINE).json(path)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), *CURVE_LINE.fieldNames())
+    """Scan JSON-lines curve files with a declared schema, naming each row's file.
+
+    Besides plain files, takes folders ``file_name=<name>`` as Spark's partitioned writes make them.
+    """
+    df = spark.read.schema(T.StructType([*CURVE_LINE, T.StructField("file_name", T.StringType())])).json(path)
+    return df.select(F.coalesce("file_name", "_metadata.file_name").alias("file_name"), *CURVE_LINE.fieldNames())
 
 
 def read_typed_points_json(spark: SparkSession, path: str) -> DataFrame:

@@ -43,22 +43,37 @@ def _writer(df: DataFrame, sink: str, source: str, checkpoint: str, mode: str, a
     return w.queryName(name).start()
 
 
-def start_drop_seen(statuses: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Record each status id with its earliest fetch; the ledger holds one row per id per batch."""
+def start_drop_seen(statuses: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> list[StreamingQuery]:
+    """Two queries over the landed statuses, both resumable from ``checkpoint``.
+
+    ``ids`` passes every status id on once, ever: the ids seen so far stay in the keyed
+    state store.  ``fetches`` notes each batch's earliest fetch of every id, since a copy
+    that lands later may have been fetched earlier.
+    """
     rows = statuses.where(F.col("id").isNotNull()).select("id", "fetched_at")
+    ids = _writer(rows.select("id").dropDuplicates(["id"]), f"{sink}/ids", "ids", f"{checkpoint}/ids", "append",
+                  available_now, "drop-seen")
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        write_batch(batch.groupBy("id").agg(F.min("fetched_at").alias("first_fetched_at")), sink, run_source("seen", checkpoint), epoch)
+        earliest = batch.groupBy("id").agg(F.min("fetched_at").alias("first_fetched_at"))
+        write_batch(earliest, f"{sink}/fetches", run_source("fetches", checkpoint), epoch)
 
-    w = rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    w = rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{checkpoint}/fetches")
     if available_now:
         w = w.trigger(availableNow=True)
-    return w.queryName("drop-seen").start()
+    return [ids, w.queryName("first-fetches").start()]
+
+
+def read_seen_ids(spark: SparkSession, sink: str) -> DataFrame:
+    """The ids as they were passed on, without any clean-up on reading."""
+    return read_ledger(spark, f"{sink}/ids", "id long").select("id")
 
 
 def read_seen(spark: SparkSession, sink: str) -> DataFrame:
-    """One row per id: the earliest fetch over every batch it landed in."""
-    return read_ledger(spark, sink, SEEN).groupBy("id").agg(F.min("first_fetched_at").alias("first_fetched_at"))
+    """Every id passed on, with its earliest fetch over all batches it landed in."""
+    fetches = read_ledger(spark, f"{sink}/fetches", SEEN).groupBy("id").agg(
+        F.min("first_fetched_at").alias("first_fetched_at"))
+    return read_seen_ids(spark, sink).join(fetches, "id", "left")
 
 
 EVENT_COPY = T.StructType([
