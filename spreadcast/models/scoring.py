@@ -57,3 +57,29 @@ def regression_metrics(scored: DataFrame, keys: list, label: str = "cum_count",
         F.when(ok & (F.col("_vy") > 0), F.lit(1.0) - div(F.col("_mse"), F.col("_vy"))).alias("r2"),
         F.when(ok & (F.col("_vp") > 0), F.lit(1.0) - div(F.col("_mse"), F.col("_vp"))).alias("r2_reference"),
     )
+
+
+def column_metrics(rows: DataFrame, keys: list[str], choices: list[tuple[str, str, str]]) -> DataFrame:
+    """Error metrics between any two columns, per group and choice.
+
+    A choice is (label column, prediction column, metric), the metric being mae, mse, rmse
+    or r2.  ``n`` counts the rows that have both values.  ``value`` is null without such rows,
+    where it isn't finite, and for r2 where all labels are equal.
+    """
+    def measured(label: str, prediction: str, metric: str) -> Column:
+        error = F.col(label).cast("double") - F.col(prediction).cast("double")
+        known = F.when(error.isNotNull(), F.col(label).cast("double"))
+        mse = F.avg(error * error)
+        value = {
+            "mae": F.avg(F.abs(error)),
+            "mse": mse,
+            "rmse": F.sqrt(mse),
+            "r2": F.when(F.min(known) < F.max(known), F.lit(1.0) - div(mse, F.var_pop(known))),
+        }[metric]
+        return F.struct(
+            F.lit(label).alias("label"), F.lit(prediction).alias("prediction"), F.lit(metric).alias("metric"),
+            F.count(error).alias("n"), F.when(is_finite(value), value).alias("value"),
+        )
+
+    groups = rows.groupBy(*keys).agg(F.array(*(measured(*c) for c in choices)).alias("found"))
+    return groups.select(*keys, F.inline("found"))

@@ -108,3 +108,24 @@ def latest_reshares_report(events: DataFrame, posts: DataFrame, k: int = 100) ->
         F.col("cascade_id").alias("post_id"), F.col("event_id").alias("id"),
         utc_text(F.col("seconds")).alias("date"), "n",
     )
+
+
+def trending_posts(events: DataFrame, hours: int = 24, k: int = 10) -> DataFrame:
+    """For every UTC hour with events, the ``k`` cascades that grew most in the ``hours`` up to its end.
+
+    ``n_before`` is a cascade's growth in as many hours before those.  Events are counted per
+    cascade and hour first; each count then goes to the later hours that it falls into.
+    """
+    counts = events.groupBy("cascade_id", F.floor(F.col("seconds") / 3600).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    reach = F.explode(F.sequence(F.lit(0), F.lit(2 * hours - 1))).alias("age")
+    spread = counts.select("cascade_id", "n", "hour", reach).withColumn("hour", F.col("hour") + F.col("age"))
+    recent = F.col("age") < hours
+    grown = spread.join(counts.select("hour").distinct(), "hour", "left_semi").groupBy("hour", "cascade_id").agg(
+        F.coalesce(F.sum(F.when(recent, F.col("n"))), F.lit(0)).alias("n_24h"),
+        F.coalesce(F.sum(F.when(~recent, F.col("n"))), F.lit(0)).alias("n_before"),
+    ).where("n_24h > 0")
+    # Spark keeps the first k rows of each task before it brings an hour together.
+    place = F.row_number().over(Window.partitionBy("hour").orderBy(F.desc("n_24h"), "cascade_id"))
+    return grown.withColumn("rank", place).where(F.col("rank") <= k).select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), F.col("rank").cast("long").alias("rank"),
+        "cascade_id", "n_24h", "n_before")

@@ -149,3 +149,12 @@ FROM pmodel JOIN counts USING (file_name) LEFT JOIN pmet USING (file_name) LEFT
 
 
 CURVE_HOLDOUT_BACKTEST_SQL = _curve_backtest_sql()
+
+
+POINT_TERMS_SQL = """
+WITH p AS (SELECT file_name, retweet, date::DOUBLE AS x, "like"::DOUBLE AS y, comments::DOUBLE AS z FROM curve_points)
+SELECT 'date,like,comments' AS features, file_name, retweet, [x, x*x, y, x*y, y*y, z, x*z, y*z, z*z] AS terms
+FROM p WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL
+UNION ALL
+SELECT 'like,comments', file_name, retweet, [y, y*y, y*y*y, z, y*z, y*y*z, z*z, y*z*z, z*z*z]
+FROM p WHERE y IS NOT NULL AND z IS NOT NULL"""

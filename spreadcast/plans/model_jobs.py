@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spreadcast.models import diagnostics as D
 from spreadcast.models.fits import global_model, linear_models, poisson_models, quadratic_models
+from spreadcast.models.scoring import column_metrics as column_metrics_of
 from spreadcast.models.scoring import is_finite, predict_expr, regression_metrics
 from spreadcast.models.stats import div
 from spreadcast.plans.backtest import fit_train_models, score_rows
@@ -99,6 +100,13 @@ def named_metric(spark, root):
     )
 
 
+def column_metrics(spark, root):
+    """Three metrics of each cascade's models: the usual RMSE, and two that take the count for the prediction."""
+    _, _, scored = _models_and_scores(spark, root)
+    return column_metrics_of(scored.where(F.col("status") == "ok"), [KEY, "model"], [
+        ("cum_count", "prediction", "rmse"), ("elapsed", "cum_count", "rmse"), ("prediction", "cum_count", "r2")])
+
+
 def model_coefficients(spark, root):
     """Every non-null coefficient of the linear, Poisson and quadratic models."""
     lab = labelled_curve(spark, root)

@@ -53,6 +53,15 @@ def search_yield(spark, root):
     return Q.search_yield(searches, Q.phrase_matches(statuses, searches), S.rate_limit_errors(statuses))
 
 
+def search_overlap(spark, root):
+    statuses, searches = _both(spark, root)
+    return Q.search_overlap(Q.phrase_matches(statuses, searches), searches)
+
+
+def trending_posts(spark, root):
+    return M.trending_posts(load_events(spark, root))
+
+
 def cascade_summary(spark, root):
     return M.cascade_summary(load_events(spark, root), read_posts(spark, root))
 

@@ -163,3 +163,20 @@ t AS (
 SELECT series_file, line_no, ts, floor(epoch(ts)) / 86400.0 + 719163 AS day_number,
   row_number() OVER (PARTITION BY series_file ORDER BY ts, line_no DESC) AS n
 FROM t WHERE ts IS NOT NULL"""
+
+
+SEARCH_OVERLAP_SQL = "WITH matches AS (" + PHRASE_MATCHES_SQL + """)
+SELECT id, list_sort(list(DISTINCT search_id)) AS search_ids, count(DISTINCT search_id) AS n_searches,
+  count(DISTINCT post_id) AS n_posts
+FROM matches JOIN searches USING (search_id) GROUP BY id HAVING count(DISTINCT search_id) > 1"""
+
+TRENDING_POSTS_SQL = "WITH " + EVENTS_CTE + """,
+hours AS (SELECT DISTINCT seconds // 3600 AS h FROM events),
+grown AS (
+  SELECT h, cascade_id, count(*) FILTER (seconds >= (h - 23) * 3600) AS n_24h,
+    count(*) FILTER (seconds < (h - 23) * 3600) AS n_before
+  FROM hours JOIN events ON seconds >= (h - 47) * 3600 AND seconds < (h + 1) * 3600 GROUP BY h, cascade_id
+)
+SELECT to_timestamp(h * 3600)::TIMESTAMP AS hour_start,
+  row_number() OVER (PARTITION BY h ORDER BY n_24h DESC, cascade_id) AS rank, cascade_id, n_24h, n_before
+FROM grown WHERE n_24h > 0 QUALIFY rank <= 10"""

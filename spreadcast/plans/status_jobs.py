@@ -20,7 +20,7 @@ from spreadcast.models.scoring import regression_metrics
 from spreadcast.plans.backtest import Backtest, backtest_table, run_backtest
 from spreadcast.runtime import work_path
 from spreadcast.sources.sinks import write_table
-from spreadcast.sources.tables import read_posts, read_statuses
+from spreadcast.sources.tables import read_archived_responses, read_posts, read_statuses
 
 
 def load_events(spark: SparkSession, root: str, materialize: bool = True) -> DataFrame:
@@ -51,6 +51,20 @@ def normalize_statuses(spark: SparkSession, root: str) -> DataFrame:
     return write_table(S.normalize_statuses(statuses), f"{base}/events")
 
 
+def archived_events(spark: SparkSession, path: str) -> DataFrame:
+    """Events from responses archived as JSON lines under ``path``.
+
+    Malformed lines go to a quarantine table as they are, invalid statuses and error records
+    to a rejects table with their reason; neither has a part in any event.
+    """
+    base = work_path(spark, "response-archive")
+    lines = write_table(read_archived_responses(spark, path), f"{base}/lines")
+    write_table(lines.where(F.col("malformed").isNotNull()).select(F.col("malformed").alias("line")), f"{base}/quarantine")
+    intact = lines.where(F.col("malformed").isNull()).drop("malformed")
+    write_table(S.rejected_statuses(intact), f"{base}/rejects")
+    return write_table(S.normalize_statuses(intact), f"{base}/events")
+
+
 def rejected_statuses(spark, root):
     return S.rejected_statuses(read_statuses(spark, root))
 
