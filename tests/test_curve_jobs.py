@@ -19,6 +19,7 @@ CASES = [
     ("read_typed_points", Q.READ_TYPED_POINTS_SQL),
     ("squared_time", Q.SQUARED_TIME_SQL),
     ("polynomial_features", Q.POLYNOMIAL_FEATURES_SQL),
+    ("point_terms", Q.POINT_TERMS_SQL),
     ("libsvm_points", Q.LIBSVM_POINTS_SQL),
     ("curve_file_audit", Q.CURVE_FILE_AUDIT_SQL),
     ("curve_sql_query", Q.CURVE_SQL_QUERY_SQL),
@@ -114,3 +115,37 @@ def test_curve_sql_query_counts_points_in_window(spark, data_dir):
       FROM clean c JOIN (SELECT file_name, count(*) n FROM clean GROUP BY 1) t USING (file_name)
       WHERE date >= 1709251200 AND date < 1710460800 GROUP BY c.file_name""")
     assert_same(got, exp)
+
+
+def test_json_files_give_the_models_of_the_table(spark, tmp_path):
+    # Made-up curves: two that grow, one with a single point, and a broken line.
+    curves = {"tweet-1.json": [(100 + 10 * k, float(k)) for k in range(12)],
+              "tweet-new.json": [(5 + k * k, float(k)) for k in range(9)], "tweet-3.json": [(7, 0.0)]}
+    rows = [(name, d, r, None, None) for name, points in curves.items() for d, r in points]
+    table = spark.createDataFrame(rows, "file_name string, date long, retweet double, like int, comments int")
+    plain, parts = tmp_path / "plain", str(tmp_path / "parts")
+    plain.mkdir()
+    for name, points in curves.items():
+        lines = [json.dumps({"retweet": r, "date": d}) for d, r in points]
+        (plain / name).write_text("\n".join([*lines, '{"date": 12']))
+    table.write.partitionBy("file_name").json(parts)
+    expected = {(r.file_name, r.model): r for r in J.holdout_backtest(table).collect()}
+    for path in (str(plain), parts):
+        found = J.archived_curve_models(spark, path).collect()
+        assert len(found) == 12
+        for r in found:
+            if r.job == "holdout":
+                e = expected[r.file_name, r.model]
+                assert (r.n, r.n_test, r.status) == (e.n_train, e.n_test, e.status)
+                if r.status == "ok":
+                    assert math.isclose(r.coef_1, e.slope, rel_tol=1e-9) and math.isclose(r.rmse, e.rmse, rel_tol=1e-9)
+
+
+def test_the_label_is_no_feature(spark):
+    with pytest.raises(ValueError):
+        J.polynomial_terms(spark.createDataFrame([], "retweet double"), ["retweet"], 2)
+
+
+def test_no_window_holds_a_whole_file(spark, data_dir):
+    plan = J.labelled_points(J.curve_points(spark, os.path.join(data_dir, "sf0.001")))._jdf.queryExecution().executedPlan()
+    assert "Window" not in plan.toString()

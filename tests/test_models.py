@@ -180,3 +180,14 @@ def test_high_counts_fit_like_low_ones(spark):
     for fit in (linear_models, quadratic_models):
         low, high = fit(points, "c", "x", "y").orderBy("c").collect()
         assert low.slope != 0 and abs(high.slope / low.slope - 1) < 1e-6
+
+
+def test_metrics_between_any_two_columns(spark):
+    from spreadcast.models.scoring import column_metrics
+
+    rows = spark.createDataFrame([(1, 1.0, 2.0), (1, 3.0, 3.0), (1, None, 9.0), (2, 4.0, 1.0), (3, None, None)], "k int, a double, b double")
+    choices = [("a", "b", m) for m in ("mae", "mse", "rmse", "r2")]
+    found = {(r.k, r.metric): (r.n, r.value) for r in column_metrics(rows, ["k"], choices).collect()}
+    assert [found[1, m] for m in ("mae", "mse", "r2")] == [(2, 0.5), (2, 0.5), (2, 0.5)]
+    assert abs(found[1, "rmse"][1] - 0.5**0.5) < 1e-12
+    assert found[2, "r2"] == (1, None) and found[2, "mae"] == (1, 3.0) and found[3, "mse"] == (0, None)

@@ -18,6 +18,8 @@ CASES = [
     ("search_high_water_marks", Q.SEARCH_HIGH_WATER_MARKS_SQL),
     ("poller_capture_records", Q.POLLER_CAPTURE_RECORDS_SQL),
     ("search_yield", Q.SEARCH_YIELD_SQL),
+    ("search_overlap", Q.SEARCH_OVERLAP_SQL),
+    ("trending_posts", Q.TRENDING_POSTS_SQL),
     ("cascade_summary", Q.CASCADE_SUMMARY_SQL),
     ("top_cascades", Q.TOP_CASCADES_SQL),
     ("growth_checkpoints", Q.GROWTH_CHECKPOINTS_SQL),

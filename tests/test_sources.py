@@ -76,3 +76,17 @@ def test_day_numbers_match_the_plotted_values(spark, tmp_path):
     pts = sorted(date_series_points(read_date_series(spark, str(tmp_path))).collect(), key=lambda r: r.n)
     assert abs(pts[0].day_number - 737422.7752083334) < 1e-9 and abs(pts[1].day_number - 737422.7752199074) < 1e-9
     assert [p.line_no for p in pts] == [2, 1]
+
+
+def test_broken_archive_lines_are_kept_apart(spark, tmp_path):
+    from spreadcast.plans.status_jobs import archived_events
+
+    # Made-up responses: a reshare fetched twice, whose first copy was cut off by a crash.
+    status = {"id": 1876000000000000010, "created_at": "Fri Mar 01 12:00:00 +0000 2024", "text": 'RT "a"\n\u2028b',
+              "parent_id": 1876000000000000001, "user_id": 7}
+    first = json.dumps({**status, "fetched_at": "2024-03-01 12:01:00.000001"})
+    second = json.dumps({**status, "fetched_at": "2024-03-01 12:05:00.123456"})
+    error = json.dumps({"message": "Over capacity", "code": 130, "fetched_at": "2024-03-01 12:06:00"})
+    (tmp_path / "responses.json").write_text("\n".join([first[:-9], second, error]))
+    rows = archived_events(spark, str(tmp_path)).withColumn("micros", F.unix_micros("fetched_at")).collect()
+    assert [(r.event_id, r.cascade_id, r.micros % 1_000_000) for r in rows] == [(status["id"], status["parent_id"], 123456)]
