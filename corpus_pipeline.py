@@ -34,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that benchmark passages make up a twentieth of."""
-    judge = decontamination.passage_judge(load(spark, root, "benchmark"))
-    return docs.where(~judge(F.col("text"))["contaminated"])
+    found = decontamination.judged_passages(docs, load(spark, root, "benchmark"))
+    return found.where(~F.col("found.contaminated")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

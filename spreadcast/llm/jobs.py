@@ -102,8 +102,8 @@ def stored_tokens(spark: SparkSession, root: str, encoders: str | None = None) -
 
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document stands in benchmark texts, and in which."""
-    judge = decontamination.passage_judge(load(spark, root, "benchmark"))
-    found = load(spark, root, "documents").select("doc_id", judge(F.col("text")).alias("found"))
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    found = decontamination.judged_passages(docs, load(spark, root, "benchmark"))
     return found.select(
         "doc_id", "found.n_words", "found.n_hit",
         F.size("found.items").cast("long").alias("n_items"),

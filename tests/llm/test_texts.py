@@ -103,6 +103,33 @@ def test_passages_match_a_plain_search():
         assert found == plain
 
 
+def test_benchmarks_in_parts_give_the_result_of_one_search(spark):
+    draw = random.Random(7)
+    text = lambda n: " ".join(draw.choices("abcd", k=n))
+    items = [(k, text(draw.choice([2, 6, 12, 90]))) for k in range(12)] + [(12, None), (13, "")]
+    rows = [(k % 50, text(draw.randint(0, 60))) for k in range(100)] + [(None, "A b"), (7, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert len(list(decontamination.benchmark_parts([(k, (t or "").encode()) for k, t in items], 5, 60))) > 5
+
+    def plain(text):
+        words, hit, owners = (text or "").lower().split(), set(), set()
+        for k, item in items:
+            own = (item or "").split()
+            size = min(5, len(own))
+            wanted = {tuple(own[i:i + size]) for i in range(len(own) - size + 1)} if size else set()
+            for i in range(len(words) - size + 1):
+                if tuple(words[i:i + size]) in wanted:
+                    hit.update(range(i, i + size))
+                    owners.add(k)
+        return len(words), len(hit), sorted(owners, key=str), bool(hit) and 2 * len(hit) >= len(words)
+
+    expected = sorted(((k, t, *plain(t)) for k, t in rows), key=str)
+    for part_bytes in (60, 1_000_000):
+        found = decontamination.judged_passages(docs, benchmark, 5, 2, part_bytes).select("doc_id", "text", "found.*")
+        assert sorted(map(tuple, found.collect()), key=str) == expected
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.org/es/1?x", "http://example.org/en/12", "https://org.com/fr/", "x", None, "http://notorg/es/", "http://b.org/"]
     rules = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow")]
