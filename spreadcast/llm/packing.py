@@ -4,8 +4,9 @@ Documents are cut into full windows of the longest context; what remains goes to
 shortest context that holds it.  From the longest context down, each sequence starts
 with the longest remainder of its tier; its gap is filled with the longest shorter
 remainders that fit, and at last with a piece cut from the shortest one.  Sequences are
-therefore full, all but one in each task.  They are dealt to step groups of equal
-size, so that every training step gets as many ids and a like mix of lengths.
+therefore full, all but one in each task.  When all are packed, the sequences of each
+context are spread evenly over all step groups, so that every training step gets about as
+many ids and a like mix of lengths.
 """
 
 from __future__ import annotations
@@ -14,22 +15,24 @@ from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from spreadcast.llm.encoding import read_definition, text_batches
+from spreadcast.llm.tables import stored
 
 COLUMNS = {
     "doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "doc_tokens": pa.int64(),
-    "sequence_id": pa.int64(), "offset": pa.int64(), "context": pa.int64(), "step_group": pa.int64(),
+    "sequence_id": pa.int64(), "offset": pa.int64(), "context": pa.int64(), "turn": pa.int64(),
 }
 
 
 class Packer:
     """Packs the documents of one task; pieces are (doc_id, start, ids, doc_tokens)."""
 
-    def __init__(self, contexts: list[int], step_tokens: int, first_id: int):
-        self.contexts, self.step_tokens = sorted(contexts), step_tokens
-        self.next_id = self.first_id = first_id
+    def __init__(self, contexts: list[int], first_id: int):
+        self.contexts = sorted(contexts)
+        self.next_id = first_id
         self.pool: list[tuple[int, int, tuple]] = []  # (ids, order, piece), shortest first
         self.order = 0
         self.filled = {c: 0 for c in contexts}
@@ -42,14 +45,11 @@ class Packer:
         insort(self.pool, (len(piece[2]) // 4, self.order, piece))
 
     def _close(self, pieces: list[tuple], context: int) -> None:
-        # Each context fills its own share of a step, so all steps get the same mix.
-        share = max(1, self.step_tokens // context)
-        group = self.first_id + self.filled[context] // share
+        turn, offset = self.filled[context], 0
         self.filled[context] += 1
-        offset = 0
         for doc, start, ids, total in pieces:
             size = len(ids) // 4
-            self.rows.append((doc, start, size, ids, total, self.next_id, offset, context, group))
+            self.rows.append((doc, start, size, ids, total, self.next_id, offset, context, turn))
             offset += size
         self.next_id += 1
 
@@ -82,12 +82,12 @@ class Packer:
             self._close(pieces, context)
 
 
-def _pack_batches(definition: str, end_id: int, contexts: list[int], step_tokens: int, waiting: int):
+def _pack_batches(definition: str, end_id: int, contexts: list[int], waiting: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         end = end_id.to_bytes(4, "little")
-        packer = Packer(contexts, step_tokens, TaskContext.get().partitionId() << 40)
+        packer = Packer(contexts, TaskContext.get().partitionId() << 40)
 
         def taken():
             rows, packer.rows = packer.rows, []
@@ -109,6 +109,26 @@ def _pack_batches(definition: str, end_id: int, contexts: list[int], step_tokens
     return run
 
 
+def _with_step_groups(pieces: DataFrame, step_tokens: int) -> DataFrame:
+    """``pieces`` with a step group in place of ``turn``, the sequence's number in its task and context."""
+    task = F.shiftright("sequence_id", 40)
+    # One row for each task and context.
+    counts = pieces.groupBy(task.alias("task"), F.col("context").alias("of")).agg(
+        (F.max("turn") + 1).alias("sequences"), F.sum("length").alias("ids")
+    )
+    total = counts.agg(F.greatest(F.lit(1), F.ceil(F.sum("ids") / step_tokens)).alias("groups"))
+    tasks = Window.partitionBy("of").orderBy("task")
+    counts = counts.select(
+        "task", "of",
+        (F.sum("sequences").over(tasks) - F.col("sequences")).alias("before"),
+        F.sum("sequences").over(Window.partitionBy("of")).alias("all"),
+    ).crossJoin(F.broadcast(total))
+    group = F.expr("(before + turn) * groups div all")
+    return pieces.join(F.broadcast(counts), (task == F.col("task")) & (F.col("context") == F.col("of"))).select(
+        *[c for c in pieces.columns if c != "turn"], group.alias("step_group")
+    )
+
+
 def packed_sequences(
     docs: DataFrame,
     tokenizer_path: str,
@@ -124,13 +144,18 @@ def packed_sequences(
     empty text is that one id.  Returns one row per piece: ``doc_id``, ``start`` (ids of the
     document before it), ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``,
     ``sequence_id``, ``offset`` in the sequence, ``context`` (the sequence's length when
-    padded) and ``step_group``.  Every id lies in one piece, in one sequence.
+padded) and ``step_group``, from 0 on.  Every id lies in one piece, in one sequence.  There
+    are as many groups as hold all ids at ``step_tokens`` each; two groups differ by at most
+    one sequence of every context.
+  Every id lies in one piece, in one sequence.
 
     Each task packs the documents it reads, at most ``waiting`` remainders at a time, so
-    nothing is shuffled, and at most one sequence in each task needs padding.
+    no ids are shuffled, and at most one sequence in each task needs padding.  The pieces are
+    written to the shared folder, since groups can be dealt only when all sequences are known.
     """
     kinds = {pa.int64(): "long", pa.binary(): "binary"}
-    return docs.select("doc_id", "text").mapInArrow(
-        _pack_batches(read_definition(tokenizer_path), end_id, list(contexts), step_tokens, waiting),
+    pieces = docs.select("doc_id", "text").mapInArrow(
+        _pack_batches(read_definition(tokenizer_path), end_id, list(contexts), waiting),
         ", ".join(f"{name} {kinds[kind]}" for name, kind in COLUMNS.items()),
     )
+    return _with_step_groups(stored(pieces, "packed"), step_tokens)

@@ -54,6 +54,23 @@ def test_packing_keeps_every_id_once(spark, docs):
     assert max(sequences.values()) <= 1024
 
 
+def test_step_groups_get_as_many_ids_of_every_length(spark):
+    # Many short texts and few long ones: the contexts hold very unequal numbers of ids.
+    texts = ["word " * n for n in [90] * 600 + [200] * 40 + [400] * 150 + [3000] * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    packed = packing.packed_sequences(docs, encoder("byte_bpe_50k.json")[0], step_tokens=16384)
+    groups, mixes = {}, {}
+    for p in packed.collect():
+        groups[p.step_group] = groups.get(p.step_group, 0) + p.length
+        mixes.setdefault(p.context, {}).setdefault(p.step_group, set()).add(p.sequence_id)
+    count = -(-sum(groups.values()) // 16384)
+    assert sorted(groups) == list(range(count)) and count > 5
+    assert max(groups.values()) - min(groups.values()) < 2 * (128 + 256 + 512 + 1024)
+    for mix in mixes.values():
+        sizes = [len(mix.get(g, ())) for g in range(count)]
+        assert max(sizes) - min(sizes) <= 1
+
+
 def test_token_store_round_trip(spark, docs, tmp_path):
     path, plain = encoder("word_bpe_49k.json")
     store = str(tmp_path / "store")
