@@ -170,14 +170,24 @@ def fingerprint_text(fp: Column) -> Column:
 
 
 def one_per_group(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` with the document of the smallest doc_id of each group of near-duplicates.
+    """``docs`` with one row of each group of near-duplicates, the one of the smallest doc_id.
 
-    Rows without a doc_id stay.  Of rows that repeat a doc_id, those with the kept id stay.
+    Groups depend on the texts alone, so rows that repeat a doc_id or have none are
+    documents like any other.  A row without a doc_id is kept only if its whole group has none.
     """
-    gone = (
-        near_duplicates(docs, width, radius)
-        .where("doc_id != component_id")
-        .select("doc_id")
-        .distinct()
+    rows = stored(
+        docs.select(
+            F.struct("*").alias("doc"), fingerprint(F.col("text"), width).alias("fp"), F.monotonically_increasing_id().alias("row")
+        ),
+        "rows",
     )
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    distinct = stored(rows.groupBy("fp").agg(F.min(order).alias("first")), "fingerprints")
+    groups = connected_components(fingerprint_links(distinct.select(F.col("fp").alias("id"), "fp"), radius))
+    kept = (
+        distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left")
+        .groupBy(F.coalesce("component", "fp").alias("component"))
+        .agg(F.min("first").alias("first"))
+        .select("first.row")
+    )
+    return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -51,10 +51,17 @@ def test_documents_without_words_text_or_id(spark):
     assert found == {5: 3, 3: 3, 9: 7, 8: 7, 7: 7, None: None}
     kept = one_per_group(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {3, 7, None}
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 7]
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    a, b, c = ("one two three four five six", "red green blue black white grey", "oak elm ash fir yew box")
+    rows = [(5, a), (5, b), (3, b), (5, a), (None, c), (None, c), (None, a)]
+    kept = one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(3, b), (5, a), (None, c)]
+
+
 def test_vector_links_match_all_pairs(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(40, 64))
