@@ -9,15 +9,17 @@ more than that of another.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from itertools import chain
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spreadcast.llm.tables import stored
+
 # Words for groups of people, one line for each kind and language.
 IDENTITY_TERMS = """
 women men girls boys
@@ -58,7 +60,25 @@ def _swapped(words: set[str]) -> set[str]:
     return {_SWAPS.get(w, w) for w in words}
 
 
-def _matrix(texts: list[set[str]], names: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+def _readings(text: str | None) -> tuple[set[str], set[str] | None]:
+    """Features of a text, and those with groups swapped if it mentions any."""
+    words = _words(text)
+    return _features(words), None if _SWAPS.keys().isdisjoint(words) else _features(_swapped(words))
+
+
+def _telling(counts: pd.DataFrame, size: np.ndarray, features: int) -> pd.DataFrame:
+    """The rows of the ``features`` that toxic texts have most beyond the others.
+
+    ``counts`` has ``feature`` and the number of ``clean`` and ``toxic`` texts with it, out of ``size``.
+    """
+    seen = counts[(counts["clean"] + counts["toxic"] >= 5) & (counts["feature"] != "")].sort_values("feature")
+    rate = (seen[["clean", "toxic"]].to_numpy(float) + 0.5) / (size + 1)
+    # Distance of the two rates in standard errors.
+    spread = np.sqrt((rate * (1 - rate).clip(1e-3) / size).sum(axis=1))
+    return seen.iloc[np.argsort((rate[:, 0] - rate[:, 1]) / spread, kind="stable")[:features]]
+
+
+def _matrix(texts: list, names: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of each known feature of each text."""
     found = [[names[f] for f in text if f in names] for text in texts]
     rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
@@ -81,27 +101,32 @@ def fit_weights(
     squared weight plus ``fairness`` times the mean squared change of score when groups
     are swapped.
     """
+    if len(set(labels)) < 2:
+        return _one_sided(labels)
+    readings = [_readings(t) for t in texts]
+    counts = [Counter(chain.from_iterable(x for (x, _), own in zip(readings, labels) if own == label)) for label in (0, 1)]
+    table = pd.DataFrame([(f, counts[0][f], counts[1][f]) for f in counts[0] | counts[1]], columns=["feature", "clean", "toxic"])
+    size = np.bincount(labels, minlength=2)
+    return _fit(readings, labels, sorted(_telling(table, size, features)["feature"]), toxic_share, ridge, fairness, rounds)
+
+
+def _one_sided(labels: list[int]) -> tuple[float, dict[str, float]]:
+    """The model where there is nothing to tell apart."""
+    return (3.0 if len(labels) and labels[0] else -3.0), {}
+
+
+def _fit(
+    readings: list[tuple], labels: list[int], chosen: list[str],
+    toxic_share: float = 0.5, ridge: float = 0.02, fairness: float = 5.0, rounds: int = 300,
+) -> tuple[float, dict[str, float]]:
+    """Bias and weights of the ``chosen`` features, from what ``_readings`` gives for each text."""
     y = np.array(labels, float)
-    if len(set(labels)) < 2:  # nothing to tell apart
-        return (3.0 if len(y) and y[0] else -3.0), {}
-    words = [_words(t) for t in texts]
-    plain = [_features(w) for w in words]
-    counts: dict[str, list[int]] = {}
-    for found, label in zip(plain, labels):
-        for f in found:
-            counts.setdefault(f, [0, 0])[label] += 1
     size = np.array([len(y) - y.sum(), y.sum()])
-    seen = [(f, n) for f, n in counts.items() if sum(n) >= 5 and f]
-    rate = (np.array([n for _, n in seen], float).reshape(-1, 2) + 0.5) / (size + 1)
-    # Distance of the two rates in standard errors.
-    spread = np.sqrt((rate * (1 - rate).clip(1e-3) / size).sum(axis=1))
-    order = np.argsort((rate[:, 0] - rate[:, 1]) / spread, kind="stable")[:features]
-    names = {seen[k][0]: at for at, k in enumerate(sorted(order, key=lambda k: seen[k][0]))}
-
-    rows, cols = _matrix(plain, names)
-    touched = [k for k, w in enumerate(words) if any(x in _SWAPS for x in w)]
-    was_rows, was_cols = _matrix([plain[k] for k in touched], names)
-    now_rows, now_cols = _matrix([_features(_swapped(words[k])) for k in touched], names)
+    names = {f: at for at, f in enumerate(chosen)}
+    rows, cols = _matrix([plain for plain, _ in readings], names)
+    touched = [k for k, (_, swapped) in enumerate(readings) if swapped is not None]
+    was_rows, was_cols = _matrix([readings[k][0] for k in touched], names)
+    now_rows, now_cols = _matrix([readings[k][1] for k in touched], names)
     weight = np.where(y == 1, toxic_share / size[1], (1 - toxic_share) / size[0])
 
     w, bias = np.zeros(len(names)), 0.0
@@ -142,22 +167,58 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, usable: Column
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
 
 
-def fit_scorer(docs: DataFrame, labels: DataFrame, usable: Column, per_label: int = 1500, longest: int = 3000) -> Callable[[Column], Column]:
+def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each feature of each text."""
+    for batch in batches:
+        for text, label in zip(batch["text"], batch["label"]):
+            yield pd.DataFrame({"feature": sorted(_readings(text)[0]), "label": label})
+
+
+def fit_sample(sample: DataFrame, toxic_share: float = 0.5, features: int = 200) -> tuple[float, dict[str, float]]:
+    """What ``fit_weights`` gives for the rows of ``sample``: ``doc_id``, ``text`` and ``label``.
+
+    Features are counted in Spark, over whole texts.  Only the chosen ones of each row
+    reach the driver.
+    """
+    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        return _one_sided(list(sizes))
+    size = np.array([sizes[0], sizes[1]])
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for batch in batches:
+            kept = _telling(batch if kept is None else pd.concat([kept, batch]), size, features)
+        if kept is not None:
+            yield kept
+
+    counts = sample.select("text", "label").mapInPandas(_listed, "feature string, label int").groupBy("feature").agg(
+        F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic")
+    )
+    # Each task sends its best features at most, and the best of all are among them.
+    chosen = sorted(_telling(counts.mapInPandas(best, counts.schema).toPandas(), size, features)["feature"])
+    known = set(chosen)
+
+    def known_features(texts: pd.Series) -> pd.DataFrame:
+        found = [[None if x is None else sorted(x & known) for x in _readings(t)] for t in texts]
+        return pd.DataFrame(found, columns=["plain", "swapped"])
+
+    reading = F.pandas_udf(known_features, "plain array<string>, swapped array<string>")
+    rows = sample.select("doc_id", "label", reading("text").alias("found")).select("doc_id", "label", "found.*").collect()
+    rows.sort(key=lambda r: (r.doc_id, r.label, r.plain, r.swapped or []))
+    return _fit([(r.plain, r.swapped) for r in rows], [r.label for r in rows], chosen, toxic_share)
+
+
+def fit_scorer(docs: DataFrame, labels: DataFrame, usable: Column, per_label: int = 1500) -> Callable[[Column], Column]:
     """A function from a text column to its toxicity, 0 to 1, fitted on labelled documents.
 
     Learns from at most ``per_label`` toxic and as many other documents among those whose
-    doc_id meets ``usable``, with ``toxic`` 0 or 1 in ``labels``.  Of a training text at most
-    ``longest`` distinct words count, which bounds what the driver holds; scores use
-    whole texts.  Without labels of both kinds every text scores alike.
+    doc_id meets ``usable``, with ``toxic`` 0 or 1 in ``labels``.  Both the fit and the
+    scores use whole texts.  Without labels of both kinds every text scores alike.
     """
-    def brief(texts: pd.Series) -> pd.Series:
-        return pd.Series([" ".join(sorted(_words(t), key=lambda w: crc32(w.encode()))[:longest]) for t in texts])
-
-    rows = training_rows(docs, labels, "toxic", usable, per_label).select(
-        "doc_id", F.pandas_udf(brief, "string")("text").alias("text"), "label"
-    ).toPandas().sort_values(["doc_id", "label", "text"], kind="stable")
+    sample = stored(training_rows(docs, labels, "toxic", usable, per_label), "training")
     share = labels.where(usable & F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0] or 0.5
-    bias, weights = fit_weights(rows["text"].tolist(), rows["label"].tolist(), share)
+    bias, weights = fit_sample(sample, share)
 
     def score(texts: pd.Series) -> pd.Series:
         totals = [sum(weights[f] for f in _features(_words(t)) if f in weights) for t in texts]

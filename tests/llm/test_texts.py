@@ -168,3 +168,19 @@ def test_group_mentions_do_not_carry_toxicity():
     fit = lambda fairness: toxicity.fit_weights(toxic + clean, [1] * 80 + [0] * 80, fairness=fairness)[1]
     assert fit(20.0).get("women", 0) < 0.5 * fit(0.0)["women"]
     assert fit(20.0)["idiot"] > 0.5
+
+
+def test_fit_reads_the_whole_of_long_texts(spark):
+    # Made-up texts: the toxic ones have many words of their own and a few insults.
+    own = lambda k: " ".join(f"w{k}x{n}" for n in range(8000))
+    insults = ["idiot", "moron", "women scum", "pathetic loser"]
+    rows = [(k, f"{own(k)} {' '.join(insults)}" if k % 2 else f"{own(k)} men tree", k % 2) for k in range(24)]
+    sample = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    bias, weights = toxicity.fit_sample(sample)
+    plain = toxicity.fit_weights([r[1] for r in rows], [r[2] for r in rows])
+    assert (bias, weights) == (pytest.approx(plain[0]), pytest.approx(plain[1]))
+    labels = sample.select("doc_id", F.col("label").alias("toxic"))
+    score = toxicity.fit_scorer(sample, labels, F.lit(True))
+    short = spark.createDataFrame([(w,) for w in ("idiot moron scum pathetic loser", "tree")], "text string")
+    assert [r[0] > 0.5 for r in short.select(score(F.col("text"))).collect()] == [True, False]
+    assert {"idiot", "moron", "scum", "pathetic", "loser"} <= weights.keys()
