@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from spreadcast.llm import (
     decontamination,
+    divergence,
     embedding_dedup,
+    infilling,
     packing,
     quality,
+    secrets,
     simhash_dedup,
     token_histogram,
     token_store,
@@ -115,3 +118,27 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def token_lengths(spark: SparkSession, root: str, encoders: str | None = None) -> DataFrame:
     """Exact histogram of encoded document lengths, with what each context limit keeps."""
     return token_histogram.length_histogram(load(spark, root, "documents"), encoder_path("byte_bpe_50k.json", encoders))
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Form and hashes of every document's fill-in-the-middle text, and of the text restored from it."""
+    return infilling.infilled_digests(load(spark, root, "documents"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds secrets: those of fixed patterns, and all with those that a model adds."""
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    scan = secrets.fit_scanner(docs)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+
+    found = docs.select("doc_id", scan(F.col("text")).alias("found"))
+    base = F.filter("found", lambda x: x.kind != "tagged")
+    counts = [F.size(F.filter("found", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the word use of every source is from that of others, and the terms that set it apart."""
+    return divergence.source_audit(load(spark, root, "documents"))
