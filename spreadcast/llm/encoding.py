@@ -26,19 +26,21 @@ class WordEncoder:
     Gives the ids that the ``tokenizers`` library gives for the whole text, for byte-level
     encoders that cut texts at white space, and words from marks, before they merge.  ``definition`` is the content of
     the encoder's JSON file; ids are little-endian unsigned 32-bit.  Strings of special
-    tokens in a text are ordinary text.  When more than ``remembered`` words are known,
-    those that the latest texts lack are forgotten.
+    tokens in a text are ordinary text.  Words that have not come again among the last
+    ``remembered_bytes`` of words, or up to twice as many, are forgotten.
     """
 
-    def __init__(self, definition: str, remembered: int = 500_000):
+    def __init__(self, definition: str, remembered_bytes: int = 12_000_000):
         from tokenizers import Tokenizer
 
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.remembered = remembered
+        self.remembered_bytes = remembered_bytes
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.used = 0
         self.tails: dict[str, bytes] = {"": b""}
         self.blank = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
         self.line = self._whole(["\n"])[0]
@@ -92,6 +94,18 @@ class WordEncoder:
             cuts = (np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(some) + 1)) * 4).tolist()
             known.update(zip(some, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
 
+    def _remembered(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words, new ones included."""
+        if self.used > self.remembered_bytes:
+            self.words, self.older, self.used = {}, self.words, 0
+        known, older = self.words, self.older
+        fresh = [w for w in words if w not in known]
+        known.update([(w, older[w]) for w in fresh if w in older])
+        self._learn([w for w in fresh if w not in known])
+        # What Python needs for an entry, beside its letters and ids.
+        self.used += 170 * len(fresh) + sum(map(len, fresh))
+        return list(map(known.__getitem__, words))
+
     def encode(self, texts: pa.Array, characters: int = 4_000_000) -> Iterator[bytes]:
         """Ids of each text of a string array; null is an empty text."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -110,10 +124,7 @@ class WordEncoder:
         # No word holds a blank, so all of them fit in one string, which Python splits fast.
         whole = pa.ListArray.from_arrays([0, len(pieces.dictionary)], pieces.dictionary.cast(pa.string()))
         words = pc.binary_join(whole, " ")[0].as_py().split(" ")
-        if len(self.words) > self.remembered:
-            self.words = {w: self.words[w] for w in words if w in self.words}
-        self._learn([w for w in words if w not in self.words])
-        ids = list(map(self.words.__getitem__, words))
+        ids = self._remembered(words)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4")
 
