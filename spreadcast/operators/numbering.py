@@ -65,3 +65,21 @@ def running_max_by_second(df: DataFrame, key: str, second: str, ties: list, valu
     rows = df.join(offsets, [key, second])
     within = Window.partitionBy(key, second).orderBy(*ties).rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumn(name, F.greatest(F.col("_prior"), F.max(value).over(within))).drop("_prior")
+
+
+def largest_before(df: DataFrame, at: str, value: str, spans: tuple[int, ...]) -> DataFrame:
+    """For every distinct whole number ``at``, the largest ``value`` at smaller ones, as ``before``.
+
+    Null where there is none.  Maxima are taken per ``at``, then per span of the first width, and so
+    on: a window sorts the places of one span only, and the last one the spans of the greatest width.
+    """
+    places = df.groupBy(at).agg(F.max(value).alias("_top"))
+    if not spans:
+        earlier = Window.orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+        return places.select(at, F.max("_top").over(earlier).alias("before"))
+    span = f"_span{len(spans)}"
+    places = places.withColumn(span, F.call_function("div", F.col(at), F.lit(spans[0])))
+    earlier = Window.partitionBy(span).orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+    within = places.select(at, span, F.max("_top").over(earlier).alias("_within"))
+    return within.join(largest_before(places, span, "_top", spans[1:]), span).select(
+        at, F.greatest("before", "_within").alias("before"))

@@ -26,3 +26,18 @@ fetches AS (
 )
 SELECT cascade_id, event_id, user_id, ts, seconds, first_fetched_at, last_fetched_at
 FROM events JOIN fetches ON event_id = id"""
+
+# Valid statuses posted more than a day before the latest of those fetched earlier.
+STREAM_LATE_REJECTS_SQL = "WITH " + EVENTS_CTE + """,
+first_copies AS (
+  SELECT id, parent_id, ts, fetched_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, created_at, text, parent_id, user_id) AS rn
+    FROM parsed WHERE id IS NOT NULL AND text IS NOT NULL AND ts IS NOT NULL
+  ) WHERE rn = 1
+),
+met AS (
+  SELECT *, max(ts) OVER (ORDER BY fetched_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+    - INTERVAL 1 DAY AS watermark
+  FROM first_copies
+)
+SELECT id, parent_id, ts, fetched_at, watermark FROM met WHERE ts < watermark"""

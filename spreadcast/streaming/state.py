@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spreadcast.functions.times import epoch_seconds
 from spreadcast.operators.statuses import valid_statuses_parsed
+from spreadcast.runtime import SESSION_SETTINGS
 from spreadcast.streaming.ledger import read_ledger, run_source, write_batch
 
 SEEN = T.StructType([T.StructField("id", T.LongType()), T.StructField("first_fetched_at", T.TimestampType())])
@@ -24,6 +25,12 @@ HOURLY = T.StructType([
 ])
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Streams started after this keep what they remember on disk, not on the heap."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(provider, SESSION_SETTINGS[provider])
+
+
 def stream_events(statuses: DataFrame) -> DataFrame:
     """Per-row normalization of landed statuses into event rows (copies not yet collapsed)."""
     valid = valid_statuses_parsed(statuses).where(F.col("parent_id").isNotNull())
@@ -37,6 +44,7 @@ def _writer(df: DataFrame, sink: str, source: str, checkpoint: str, mode: str, a
     def per_batch(batch: DataFrame, epoch: int) -> None:
         write_batch(batch, sink, run_source(source, checkpoint), epoch)
 
+    keep_state_on_disk(df.sparkSession)
     w = df.writeStream.outputMode(mode).foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
@@ -84,13 +92,19 @@ EVENT_COPY = T.StructType([
 ])
 
 
-def _copy_key():
+def copy_key() -> Column:
     return F.struct(
         "fetched_at", F.col("created_at").isNull(), "created_at", F.col("text").isNull(), "text",
         F.col("cascade_id").isNull(), "cascade_id", F.col("user_id").isNull(), "user_id",
     )
 
 
+def earliest_events(copies: DataFrame) -> DataFrame:
+    """One row for each event, from the earliest of its copies."""
+    own = F.struct(*EVENT_COPY.fieldNames()[1:])
+    return copies.groupBy("event_id").agg(F.min_by(own, copy_key()).alias("c")).select("event_id", "c.*")
+
+
 def start_running_totals(statuses: DataFrame, sink: str, checkpoint: str, available_now: bool = False):
     """Two queries over the landed statuses, both resumable from ``checkpoint``.
 
@@ -100,7 +114,7 @@ def start_running_totals(statuses: DataFrame, sink: str, checkpoint: str, availa
     which cascade an event belongs to and its first fetch whatever order its
     copies land in, and :func:`read_running_totals` compacts it exactly.
     """
-    events = _event_copies(statuses)
+    events = event_copies(statuses)
     live = events.dropDuplicates(["event_id"]).groupBy("cascade_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("event_id").alias("max_id"),
         F.max("fetched_at").alias("last_fetched_at"),
@@ -110,7 +124,7 @@ def start_running_totals(statuses: DataFrame, sink: str, checkpoint: str, availa
     return [live_q, _start_event_ledger(events, f"{sink}/events", f"{checkpoint}/events", available_now)]
 
 
-def _event_copies(statuses: DataFrame) -> DataFrame:
+def event_copies(statuses: DataFrame) -> DataFrame:
     valid = valid_statuses_parsed(statuses).where(F.col("parent_id").isNotNull())
     return valid.select(
         F.col("id").alias("event_id"), F.col("parent_id").alias("cascade_id"), "fetched_at",
@@ -121,8 +135,7 @@ def _event_copies(statuses: DataFrame) -> DataFrame:
 def _start_event_ledger(events: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     """Append each batch's earliest copy of every event it holds."""
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        best = batch.groupBy("event_id").agg(F.min_by(F.struct(*EVENT_COPY.fieldNames()[1:]), _copy_key()).alias("c"))
-        write_batch(best.select("event_id", "c.*"), path, run_source("events", checkpoint), epoch)
+        write_batch(earliest_events(batch), path, run_source("events", checkpoint), epoch)
 
     w = events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -132,9 +145,7 @@ def _start_event_ledger(events: DataFrame, path: str, checkpoint: str, available
 
 def read_events_ledger(spark: SparkSession, path: str) -> DataFrame:
     """One row per event from its earliest-fetched copy over all batches."""
-    copies = read_ledger(spark, path, EVENT_COPY)
-    best = copies.groupBy("event_id").agg(F.min_by(F.struct(*EVENT_COPY.fieldNames()[1:]), _copy_key()).alias("c"))
-    return best.select("event_id", "c.*")
+    return earliest_events(read_ledger(spark, path, EVENT_COPY))
 
 
 def read_live_totals(spark: SparkSession, sink: str) -> DataFrame:
@@ -160,7 +171,7 @@ def start_hourly_growth(statuses: DataFrame, sink: str, checkpoint: str, availab
     late events still update their hour.  ``ledger``: earliest copies of the
     events, from which :func:`read_hourly_growth` gives exact final counts.
     """
-    events = _event_copies(statuses)
+    events = event_copies(statuses)
     hourly = events.dropDuplicates(["event_id"]).groupBy(
         "cascade_id", F.window("ts", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n"))
     hourly = hourly.select("cascade_id", F.col("w.start").alias("window_start"), "n")
