@@ -48,11 +48,11 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-            own = Counter(text.translate(_LETTERS).split())
+            words = text.translate(_LETTERS).split()
             terms, texts = counts.setdefault((lang, source), (Counter(), Counter()))
             held -= len(terms)
-            terms.update(own)
-            texts.update(own.keys())
+            terms.update(words)
+            texts.update(set(words))
             held += len(terms)
             if held > 300_000:
                 yield from taken()
