@@ -151,10 +151,13 @@ def _judge(tables: list[Table], share: int):
 
 
 def judged_passages(
-    docs: DataFrame, benchmark: DataFrame, width: int = 13, share: int = 20, part_bytes: int = 2_000_000
+    docs: DataFrame, benchmark: DataFrame, width: int = 13, share: int = 20, part_bytes: int = 2_000_000, into: str = "found"
 ) -> DataFrame:
     """``docs`` with a struct ``found``: what of each ``text`` benchmark texts contain.
 
+    ``into`` gives the struct another name.  It takes the place of a column of that name; all
+    other columns of ``docs`` stay, and repeated rows are judged alike.
+
     Its fields are ``n_words``; ``n_hit``, the words inside any passage of ``width`` words that
     a benchmark text has too; ``items``, the item_ids of these texts, sorted as text; and
     ``contaminated``, at least one word in ``share`` hit.  Benchmark texts of fewer words
@@ -164,6 +167,7 @@ def judged_passages(
     ``docs`` is read once for each part; what the parts before the last one find is written
     to the shared folder, one row for each distinct text with a passage.
     """
+    docs = docs.drop(into)
     kind = benchmark.schema["item_id"].dataType.simpleString()
     items = benchmark.select("item_id", F.col("text").cast("binary")).toLocalIterator()
     parts = benchmark_parts(items, width, part_bytes)
@@ -179,11 +183,11 @@ def judged_passages(
     )
     if others is None:
         nothing = F.lit(None).cast("array<long>")
-        return docs.withColumn("found", judge(F.col("text").cast("binary"), nothing, nothing, F.lit(None).cast(f"array<{kind}>")))
+        return docs.withColumn(into, judge(F.col("text").cast("binary"), nothing, nothing, F.lit(None).cast(f"array<{kind}>")))
     others = others.groupBy("sha256").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends", "items")))
     text = F.col("doc.text").cast("binary")
     return (
         docs.select(F.struct("*").alias("doc"))
         .join(others, F.sha2(text, 256) == F.col("sha256"), "left")
-        .select("doc.*", judge(text, "starts", "ends", "items").alias("found"))
+        .select("doc.*", judge(text, "starts", "ends", "items").alias(into))
     )

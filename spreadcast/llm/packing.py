@@ -123,8 +123,10 @@ def _with_step_groups(pieces: DataFrame, step_tokens: int) -> DataFrame:
         (F.sum("sequences").over(tasks) - F.col("sequences")).alias("before"),
         F.sum("sequences").over(Window.partitionBy("of")).alias("all"),
     ).crossJoin(F.broadcast(total))
+    # Written first, so that Spark knows its size and takes it to the pieces only while it is small.
+    counts = stored(counts, "sequence-counts")
     group = F.expr("(before + turn) * groups div all")
-    return pieces.join(F.broadcast(counts), (task == F.col("task")) & (F.col("context") == F.col("of"))).select(
+    return pieces.join(counts, (task == F.col("task")) & (F.col("context") == F.col("of"))).select(
         *[c for c in pieces.columns if c != "turn"], group.alias("step_group")
     )
 
@@ -143,11 +145,10 @@ def packed_sequences(
     are documents like any other.  A document is its ids and then ``end_id``; a null or
     empty text is that one id.  Returns one row per piece: ``doc_id``, ``start`` (ids of the
     document before it), ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``,
-    ``sequence_id``, ``offset`` in the sequence, ``context`` (the sequence's length when
-padded) and ``step_group``, from 0 on.  Every id lies in one piece, in one sequence.  There
-    are as many groups as hold all ids at ``step_tokens`` each; two groups differ by at most
-    one sequence of every context.
-  Every id lies in one piece, in one sequence.
+    ``sequence_id``, ``offset`` in the sequence, ``context`` (the sequence's length when padded)
+    and ``step_group``, from 0 on.  Every id lies in one piece, in one sequence.  There are as many
+    groups as hold all ids at ``step_tokens`` each; two groups differ by at most one sequence of
+    every context.
 
     Each task packs the documents it reads, at most ``waiting`` remainders at a time, so
     no ids are shuffled, and at most one sequence in each task needs padding.  The pieces are

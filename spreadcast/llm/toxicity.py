@@ -209,16 +209,18 @@ def fit_sample(sample: DataFrame, toxic_share: float = 0.5, features: int = 200)
     return _fit([(r.plain, r.swapped) for r in rows], [r.label for r in rows], chosen, toxic_share)
 
 
-def fit_scorer(docs: DataFrame, labels: DataFrame, usable: Column, per_label: int = 1500) -> Callable[[Column], Column]:
+def fit_scorer(docs: DataFrame, labels: DataFrame, usable: Column, per_label: int = 1500, features: int = 200) -> Callable[[Column], Column]:
     """A function from a text column to its toxicity, 0 to 1, fitted on labelled documents.
 
     Learns from at most ``per_label`` toxic and as many other documents among those whose
-    doc_id meets ``usable``, with ``toxic`` 0 or 1 in ``labels``.  Both the fit and the
-    scores use whole texts.  Without labels of both kinds every text scores alike.
+    doc_id meets ``usable``, with ``toxic`` 0 or 1 in ``labels``, and weighs the ``features`` words and
+    word beginnings that toxic texts have most beyond the others.  Both the fit and the scores use
+    whole texts; null and empty ones score like texts without any of these words.  Without
+    labels of both kinds every text scores alike.
     """
     sample = stored(training_rows(docs, labels, "toxic", usable, per_label), "training")
     share = labels.where(usable & F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0] or 0.5
-    bias, weights = fit_sample(sample, share)
+    bias, weights = fit_sample(sample, share, features)
 
     def score(texts: pd.Series) -> pd.Series:
         totals = [sum(weights[f] for f in _features(_words(t)) if f in weights) for t in texts]

@@ -36,7 +36,7 @@ def test_encoder_gives_the_ids_of_whole_texts(name):
     draw = random.Random(4)
     texts = ODD + ["".join(draw.choices(" \n\ta'sB.,1é", k=draw.randint(1, 15))) for _ in range(2000)]
     with open(path, encoding="utf-8") as file:
-        found = WordEncoder(file.read(), remembered=50).encode(pa.array(texts), characters=500)
+        found = WordEncoder(file.read(), remembered_bytes=5000).encode(pa.array(texts), characters=500)
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [plain(t) for t in texts]
 
 
