@@ -144,11 +144,13 @@ class WordEncoder:
         return found
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[tuple[pa.RecordBatch, Iterator[bytes]]]:
-    """Each batch with the ids of its column ``text``, encoded as they are taken."""
+def text_batches(
+    batches: Iterator[pa.RecordBatch], definition: str, characters: int = 4_000_000
+) -> Iterator[tuple[pa.RecordBatch, Iterator[bytes]]]:
+    """Each batch with the ids of its column ``text``, encoded as they are taken, about ``characters`` at a time."""
     encoder = WordEncoder.of_worker(definition)
     for batch in batches:
-        yield batch, encoder.encode(batch.column("text"))
+        yield batch, encoder.encode(batch.column("text"), characters)
 
 
 def read_definition(path: str) -> str:

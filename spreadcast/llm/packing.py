@@ -95,7 +95,8 @@ def _pack_batches(definition: str, end_id: int, contexts: list[int], waiting: in
                 [pa.array(c, t) for c, t in zip(zip(*rows), COLUMNS.values())], list(COLUMNS)
             )
 
-        for batch, encoded in text_batches(batches, definition):
+        # Small parts, since the waiting remainders need memory too.
+        for batch, encoded in text_batches(batches, definition, characters=1_000_000):
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 packer.add(doc, ids + end)
                 if len(packer.pool) >= waiting:
