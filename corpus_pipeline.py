@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spreadcast.llm import decontamination, packing, quality, simhash_dedup, toxicity
 from spreadcast.llm.jobs import encoder_path
-from spreadcast.llm.tables import stored
+from spreadcast.llm.tables import short_batches, stored
 from spreadcast.runtime import load
 
 
@@ -23,6 +23,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     Null and empty texts count as texts without words.  A null source or language is a site of its
     own.  Repeated rows fare alike.  Without labels of both kinds all documents stay.
     """
+    short_batches(spark)
     evidence = quality.fit_evidence(docs, load(spark, root, "labels"), F.lit(True))
     return quality.good_documents(docs, evidence, "source", "lang")
 
@@ -32,6 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Texts without words score lowest, repeated rows alike.  Without toxic labels all documents stay.
     """
+    short_batches(spark)
     score = toxicity.fit_scorer(docs, load(spark, root, "labels"), F.lit(True))
     return docs.where(score(F.col("text")) < 0.5)
 
@@ -41,6 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Of rows that repeat one stays.  Texts without words are alike and form one group.
     """
+    short_batches(spark)
     return simhash_dedup.one_per_group(docs)
 
 
@@ -49,6 +52,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 
     Texts without words are clean, repeated rows fare alike, and an empty benchmark drops nothing.
     """
+    short_batches(spark)
     # Longer than all other names, so it can be none of them.
     name = "_" * (max(map(len, docs.columns)) + 1)
     found = decontamination.judged_passages(docs, load(spark, root, "benchmark"), into=name)
@@ -60,6 +64,7 @@ def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Null and empty texts are packed as their end mark alone; repeated rows are packed each time.
     """
+    short_batches(spark)
     return packing.packed_sequences(docs, encoder_path("byte_bpe_50k.json"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spreadcast.runtime import work_path
 
@@ -16,3 +16,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """From now on, rows go to this session's Python workers in batches of ``rows`` at most.
+
+    Spark's own 10,000 suit numbers.  As many texts fill buffers in the executor and in each
+    worker, which keeps what it once took.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
