@@ -21,7 +21,7 @@ def parse_service_time(col: Column) -> Column:
     must match.  The day name must be an English one but is not checked
     against the date.  Unparsable values give null and never fail the job.
     """
-    rest = F.substring(col, 5, 1 << 20)
+    rest = F.call_function("substring", col, F.lit(5))
     parsed = F.try_to_timestamp(rest, F.lit("MMM dd HH:mm:ss Z yyyy"))
     return F.when(col.rlike(_DAY_NAMES), parsed)
 

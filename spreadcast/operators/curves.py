@@ -22,7 +22,11 @@ CURVE_COLUMNS = ["cascade_id", "event_id", "seconds", "elapsed", "cum_count"]
 
 
 def _ratio(fraction) -> tuple[int, int]:
-    f = Fraction(fraction).limit_denominator(1_000_000)
+    """``fraction`` as two whole numbers; a float is taken as the decimal that it prints as."""
+    f = Fraction(str(fraction) if isinstance(fraction, float) else fraction)
+    if f.denominator > 1_000_000_000:
+        # Times in seconds multiplied by more would leave the range of 64 bits.
+        raise ValueError(f"{fraction} needs a denominator above 1,000,000,000")
     return f.numerator, f.denominator
 
 

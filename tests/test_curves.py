@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -91,3 +92,14 @@ def test_train_boundary_and_test_partition_the_rows(spark):
     for r in C.build_curves(ev).collect():
         by.setdefault(r.cascade_id, []).append(r.cum_count)
     assert all(sorted(v) == [float(i) for i in range(len(v))] for v in by.values())
+
+
+def test_split_fractions_are_exact_or_refused(spark):
+    from fractions import Fraction
+
+    ev = events(spark, [(1, BIG, BASE), (1, BIG + 1, BASE + 1), (1, BIG + 2, BASE + 3_000_001)])
+    found = {f: [r.split for r in C.split_assignment(ev, f).orderBy("elapsed").collect()]
+             for f in (Fraction(1, 3_000_001), Fraction(1, 3_000_002), 0.8)}
+    assert list(found.values()) == [["train", "boundary", "test"], ["train", "test", "test"], ["train", "train", "test"]]
+    with pytest.raises(ValueError):
+        C.split_assignment(ev, Fraction(1, 10**9 + 7))
