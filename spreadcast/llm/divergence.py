@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,26 +34,34 @@ def _plain(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.astype({name: object for name in (*GROUP, "term")})
 
 
-def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _strings(terms: list[bytes]) -> pa.Array:
+    """UTF-8 texts as an array of strings, with a replacement character for bytes that are none."""
+    try:
+        return pa.array(terms, pa.binary()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([t.decode(errors="replace") for t in terms], pa.string())
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of every term, and texts with it, for the texts of a task in parts of bounded size."""
     counts: dict[tuple, tuple[Counter, Counter]] = {}
     held = 0
 
-    def taken() -> Iterator[pd.DataFrame]:
+    def taken() -> Iterator[pa.RecordBatch]:
         for (lang, source), (terms, texts) in counts.items():
-            words = [t.decode(errors="replace") for t in terms]
-            yield _plain(pd.DataFrame({
-                "lang": lang, "source": source, "term": words, "n": list(terms.values()), "texts": [texts[t] for t in terms]
-            }))
+            group = [pa.repeat(pa.scalar(name, pa.string()), len(terms)) for name in (lang, source)]
+            # Both counters met their terms in the same order.
+            numbers = [pa.array(list(c.values()), pa.int64()) for c in (terms, texts)]
+            yield pa.RecordBatch.from_arrays([*group, _strings(list(terms)), *numbers], [*GROUP, "term", "n", "texts"])
         counts.clear()
 
     for batch in batches:
-        for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
+        for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
             words = text.translate(_LETTERS).split()
             terms, texts = counts.setdefault((lang, source), (Counter(), Counter()))
             held -= len(terms)
             terms.update(words)
-            texts.update(set(words))
+            texts.update(dict.fromkeys(words).keys())
             held += len(terms)
             if held > 300_000:
                 yield from taken()
@@ -66,7 +75,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
         *(F.coalesce(docs[c].cast("string"), F.lit("")).alias(c) for c in GROUP),
         F.coalesce(docs["text"], F.lit("")).cast("binary").alias("text"),
     )
-    parts = read.mapInPandas(_counted, "lang string, source string, term string, n long, texts long")
+    parts = read.mapInArrow(_counted, "lang string, source string, term string, n long, texts long")
     return parts.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
 
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from spreadcast.llm import divergence
 
@@ -52,6 +53,15 @@ def test_audit_equals_a_plain_version(spark):
         assert found == plain_audit(rows, top, 3)
 
 
+def test_terms_are_counted_in_parts():
+    """Arrow batches in and out; both counts stay with their term, also where bytes are no UTF-8."""
+    texts = [b"b a b", b"a c", "é É".encode(), b"x\xff b", b""]  # made up for the test, one with a broken byte
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 5), pa.array(["s"] * 5), pa.array(texts)], ["lang", "source", "text"])
+    rows = [tuple(r.values()) for part in divergence._counted(iter([batch, batch])) for r in part.to_pylist()]
+    counts = {"a": (4, 4), "b": (6, 4), "c": (2, 2), "é": (2, 2), "É": (2, 2), "x\ufffd": (2, 2)}
+    assert sorted(rows) == sorted(("en", "s", term, *n) for term, n in counts.items())
+
+
 def test_skyband_keeps_what_few_dominate():
     draw = np.random.default_rng(2)
     n, total = draw.integers(1, 40, 3000), draw.integers(1, 90, 3000)
