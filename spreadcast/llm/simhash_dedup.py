@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadcast.llm.components import connected_components
-from spreadcast.llm.tables import stored
+from spreadcast.llm.tables import stored, without_broadcast
 
 BITS = 64
 
@@ -134,7 +134,7 @@ def fingerprint_links(prints: DataFrame, radius: int = 4, block: int = 2048) ->
     shared = tables.groupBy("tab", "bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     own = F.pmod(F.xxhash64("fp"), F.col("parts")).cast("int")
     pairs = (
-        tables.join(shared, ["tab", "bucket"])
+        tables.join(without_broadcast(shared), ["tab", "bucket"])
         .withColumn("parts", F.ceil(F.col("members") / F.lit(block)).cast("int"))
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -156,10 +156,10 @@ def near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFra
     own = stored(docs.select("doc_id", fingerprint(F.col("text"), width).alias("fp")), "fingerprints")
     distinct = own.where("doc_id is not null").groupBy("fp").agg(F.min("doc_id").alias("id"))
     groups = connected_components(fingerprint_links(distinct, radius))
-    named = distinct.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+    named = distinct.join(without_broadcast(groups.withColumnRenamed("node", "id")), "id", "left").select(
         "fp", F.coalesce("component", "id").alias("component_id")
     )
-    return own.join(named, "fp", "left").select(
+    return own.join(without_broadcast(named), "fp", "left").select(
         "doc_id", "fp", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
     )
 
@@ -185,9 +185,9 @@ def one_per_group(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFrame
     distinct = stored(rows.groupBy("fp").agg(F.min(order).alias("first")), "fingerprints")
     groups = connected_components(fingerprint_links(distinct.select(F.col("fp").alias("id"), "fp"), radius))
     kept = (
-        distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left")
+        distinct.join(without_broadcast(groups.withColumnRenamed("node", "fp")), "fp", "left")
         .groupBy(F.coalesce("component", "fp").alias("component"))
         .agg(F.min("first").alias("first"))
         .select("first.row")
     )
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    return rows.join(without_broadcast(kept), "row", "left_semi").select("doc.*")

@@ -4,8 +4,10 @@ import random
 
 import numpy as np
 
+from spreadcast.llm import components
 from spreadcast.llm.embedding_dedup import linked_vectors
 from spreadcast.llm.simhash_dedup import covering_masks, fingerprint_links, near_duplicates, one_per_group
+from spreadcast.llm.tables import without_broadcast
 
 
 def groups(ids, close):
@@ -43,6 +45,23 @@ def test_fingerprint_links_join_what_close_pairs_join(spark):
     assert groups(ids, lambda a, b: {a, b} in pairs) == groups(ids, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
 
 
+def test_buckets_are_joined_without_the_driver(spark):
+    prints = [k << 8 | bit for k in range(50) for bit in (1, 2)]
+    links = fingerprint_links(spark.createDataFrame([(fp, fp) for fp in prints], "id long, fp long"))
+    assert len(links.collect()) >= 50
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_large_components_are_joined_without_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(components, "_FEW", 0)
+    hinted = []
+    monkeypatch.setattr(components, "without_broadcast", lambda df: hinted.append(df) or without_broadcast(df))
+    links = spark.createDataFrame([(1, 2), (3, 2), (4, 3), (9, 8), (7, 7)], "a long, b long")
+    assert sorted(map(tuple, components.connected_components(links).collect())) == [(1, 1), (2, 1), (3, 1), (4, 1), (8, 8), (9, 8)]
+    assert hinted
+
+
 def test_documents_without_words_text_or_id(spark):
     text = "one two three four five six seven"
     rows = [(5, text, 0), (3, text.upper(), 0), (9, None, 0), (8, " \n", 0), (7, "", 0), (None, text, 0)]
