@@ -26,11 +26,12 @@ class WordEncoder:
     Gives the ids that the ``tokenizers`` library gives for the whole text, for byte-level
     encoders that cut texts at white space, and words from marks, before they merge.  ``definition`` is the content of
     the encoder's JSON file; ids are little-endian unsigned 32-bit.  Strings of special
-    tokens in a text are ordinary text.  Words that have not come again among the last
-    ``remembered_bytes`` of words, or up to twice as many, are forgotten.
+    tokens in a text are ordinary text.  When the words and their ids take more than ``remembered_bytes``,
+    those that have not come again are forgotten, and older ones if need be.  They lie end to end in
+    arrays, which hold several times as many words as Python's own strings would.
     """
 
-    def __init__(self, definition: str, remembered_bytes: int = 12_000_000):
+    def __init__(self, definition: str, remembered_bytes: int = 24_000_000):
         from tokenizers import Tokenizer
 
         # Spark already runs a task on every core.
@@ -38,12 +39,14 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.remembered_bytes = remembered_bytes
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.used = 0
+        self.words = pa.array([], pa.string())
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int32)
+        self.again = np.zeros(0, bool)
         self.tails: dict[str, bytes] = {"": b""}
         self.blank = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
         self.line = self._whole(["\n"])[0]
+        # A text is cut with an empty piece and a line break before it.
+        self.before = len(self._learn([""])[0]) + len(self.line)
 
     @classmethod
     def of_worker(cls, definition: str) -> WordEncoder:
@@ -57,9 +60,11 @@ class WordEncoder:
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Ids of new words, each with the blank before it unless it starts a line."""
-        model, known, tails = self.tokenizer.model.tokenize, self.words, self.tails
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words, each with the blank before it unless it starts a line."""
+        model, tails = self.tokenizer.model.tokenize, self.tails
+        known: dict[str, bytes] = {}
+        units: dict[str, bytes] = {}
         # Letters, with marks or a line break around them at most: no white space inside.
         easy = [w for w in words if w.strip("\n.,").isalpha()]
         rest = [w for w in words if not w.strip("\n.,").isalpha()]
@@ -78,12 +83,12 @@ class WordEncoder:
             tail = normal[len(normal.rstrip(".,")):]
             if tail not in tails:
                 tails[tail] = self._whole([tail])[0]
-            # Where the blank before a word matters, only words with one can lend their ids.
-            ids = known.get(core) if core != word and blank == self.blank else None
-            if not ids:
+            unit = blank + core
+            ids = units.get(unit)
+            if ids is None:
                 if not core.isascii():
                     core = core.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                ids = b"".join([t.id.to_bytes(4, "little") for t in model(blank + core)])
+                ids = units[unit] = b"".join([t.id.to_bytes(4, "little") for t in model(blank + core)])
             known[word] = lead + ids + tails[tail]
         for k in range(0, len(rest), 500):
             some = rest[k:k + 500]
@@ -93,19 +98,39 @@ class WordEncoder:
             ids = np.array(found.ids, "<u4").tobytes()
             cuts = (np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(some) + 1)) * 4).tolist()
             known.update(zip(some, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
-
-    def _remembered(self, words: list[str]) -> list[bytes]:
-        """Ids of distinct words, new ones included."""
-        if self.used > self.remembered_bytes:
-            self.words, self.older, self.used = {}, self.words, 0
-        known, older = self.words, self.older
-        fresh = [w for w in words if w not in known]
-        known.update([(w, older[w]) for w in fresh if w in older])
-        self._learn([w for w in fresh if w not in known])
-        # What Python needs for an entry, beside its letters and ids.
-        self.used += 170 * len(fresh) + sum(map(len, fresh))
         return list(map(known.__getitem__, words))
 
+    def _remembered(self, words: pa.Array) -> np.ndarray:
+        """Where each of distinct words stands among those remembered, new ones included."""
+        self._forget()
+        # The table of the fewer words is the one to build anew each time.
+        met = pc.index_in(self.words, value_set=words)
+        known = np.flatnonzero(met.is_valid().to_numpy(zero_copy_only=False))
+        place = np.full(len(words), -1)
+        place[met.drop_null().to_numpy()] = known
+        self.again[known] = True
+        fresh = np.flatnonzero(place < 0)
+        if len(fresh):
+            new = words.take(pa.array(fresh))
+            ids = self._learn(new.to_pylist())
+            place[fresh] = len(self.words) + np.arange(len(fresh))
+            self.words = pa.concat_arrays([self.words, new])
+            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")])
+            self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, ids), np.int32, len(ids)) // 4])
+            self.again = np.concatenate([self.again, np.zeros(len(fresh), bool)])
+        return place
+
+    def _forget(self) -> None:
+        cost = pc.binary_length(self.words).to_numpy() + 4 * self.sizes + 9
+        if cost.sum() <= self.remembered_bytes:
+            return
+        # Of the words that came again, the newest may fill half the room.
+        newest = np.cumsum((cost * self.again)[::-1])[::-1] <= self.remembered_bytes // 2
+        kept = self.again & newest
+        self.ids = self.ids[np.repeat(kept, self.sizes)]
+        self.words, self.sizes = self.words.filter(pa.array(kept)), self.sizes[kept]
+        self.again = np.zeros(len(self.sizes), bool)
+
     def encode(self, texts: pa.Array, characters: int = 4_000_000) -> Iterator[bytes]:
         """Ids of each text of a string array; null is an empty text."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -121,23 +146,17 @@ class WordEncoder:
         split = pc.split_pattern(pc.replace_substring(lines, "\n", " \n"), " ")
         pieces = split.flatten().dictionary_encode()
         codes = pieces.indices.to_numpy()
-        # No word holds a blank, so all of them fit in one string, which Python splits fast.
-        whole = pa.ListArray.from_arrays([0, len(pieces.dictionary)], pieces.dictionary.cast(pa.string()))
-        words = pc.binary_join(whole, " ")[0].as_py().split(" ")
-        ids = self._remembered(words)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), "<u4")
+        places = self._remembered(pieces.dictionary.cast(pa.string()))
+        starts = (np.cumsum(self.sizes, dtype=np.int64) - self.sizes)[places]
 
         # Lay the ids of all words of all texts end to end, then cut them at the texts.
-        own = sizes[codes]
-        ends = np.cumsum(own)
+        own = self.sizes[places][codes]
+        ends = np.cumsum(own, dtype=np.int64)
         total = int(ends[-1])
-        out = flat[np.repeat(starts[codes] - ends + own, own) + np.arange(total)].tobytes()
+        out = self.ids[np.repeat(starts[codes] - ends + own, own) + np.arange(total)].tobytes()
         offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
         ends = np.append(0, ends)[offsets] * 4
-        # The text starts after an empty piece, which is a blank, and the line break.
-        before = len(self.words[""]) + len(self.line)
-        found = [out[a + before:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        found = [out[a + self.before:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
         long = np.flatnonzero(pc.match_substring_regex(texts, _LONG_BLANK).to_numpy(zero_copy_only=False))
         for k, ids in zip(long, self._whole(texts.take(pa.array(long)).to_pylist())):
             found[k] = ids

@@ -40,6 +40,19 @@ def test_encoder_gives_the_ids_of_whole_texts(name):
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [plain(t) for t in texts]
 
 
+def test_encoder_remembers_words_within_its_bytes(monkeypatch):
+    with open(encoder("byte_bpe_50k.json")[0], encoding="utf-8") as file:
+        words = WordEncoder(file.read(), remembered_bytes=120_000)
+    learned, learn = [], words._learn
+    monkeypatch.setattr(words, "_learn", lambda new: learned.extend(new) or learn(new))
+    texts = [" ".join(f"{a}{b}{c}{d}" for b in "bcdfghklmn" for c in "aeiou" for d in "bcdfghklmnprstvwxyz"[:15]) for a in "aeu"]
+    first = [next(words.encode(pa.array([t]))) for t in texts]
+    assert len(learned) > 2000
+    learned.clear()
+    assert [next(words.encode(pa.array([t]))) for t in texts] == first
+    assert learned == []
+
+
 def test_packing_keeps_every_id_once(spark, docs):
     path, plain = encoder("byte_bpe_50k.json")
     pieces = packing.packed_sequences(docs, path).collect()
